@@ -1,0 +1,26 @@
+"""Broadcasting only what has a proven size bound.
+
+Contract-level tables (one row per feed, one row per batch label of a feed)
+are bounded by the contract list, not by the data volume. They are still
+measured before being broadcast: past the bound the join falls back to a
+shuffle, so a surprise never sends an unbounded table to every executor.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Contract-derived tables above this many rows are joined with a shuffle instead.
+MAX_BROADCAST_ROWS = 1_000_000
+
+
+def broadcast_bounded(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Hint a broadcast when ``df`` has at most ``max_rows`` rows.
+
+    Counting runs a small job over the (contract-sized) input; the hint is
+    dropped when the count exceeds the bound.
+    """
+    if df.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(df)
+    return df
