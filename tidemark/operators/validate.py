@@ -89,13 +89,8 @@ def validate_baseline(baseline: DataFrame) -> DataFrame:
     return row_rules.unionByName(repeated).distinct()
 
 
-def validate_events(contracts: DataFrame, deliveries: DataFrame) -> DataFrame:
-    """Delivery rows breaking the change-event rules: ``(contract_id, arrival_seq, event_id, rule)``.
-
-    One row per distinct ``(arrival_seq, rule)``; identical retried rows share
-    an ``arrival_seq`` and report once. Rows of an unknown feed get only
-    ``unknown_contract``.
-    """
+def _event_rules(contracts: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """Deliveries with ``_rules``: the array of rules each row breaks."""
     orders = broadcast_bounded(contracts.select(FEED, F.col("batch_order").alias("_order"), F.lit(True).alias("_known")))
     d = deliveries.join(orders, FEED, "left")
     op = F.col(OP)
@@ -113,42 +108,84 @@ def validate_events(contracts: DataFrame, deliveries: DataFrame) -> DataFrame:
         ("price_invalid", is_upsert & ~is_empty("price") & ~is_valid_price("price")),
     )
     rules = F.when(F.col("_known").isNull(), F.array(F.lit("unknown_contract"))).otherwise(known_rules)
-    flagged = d.select(
+    return d.select(FEED, ARRIVAL, EVENT, rules.alias("_rules"))
+
+
+def validate_events(contracts: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """Delivery rows breaking the change-event rules: ``(contract_id, arrival_seq, event_id, rule)``.
+
+    One row per distinct ``(arrival_seq, rule)``; identical retried rows share
+    an ``arrival_seq`` and report once. Rows of an unknown feed get only
+    ``unknown_contract``.
+    """
+    flagged = _event_rules(contracts, deliveries).select(
         FEED,
         ARRIVAL,
         F.when(~is_empty(EVENT), F.col(EVENT)).alias(EVENT),
-        F.explode(rules).alias("rule"),
+        F.explode("_rules").alias("rule"),
     )
     return flagged.dropDuplicates([ARRIVAL, "rule"])
 
 
+def delivery_summary(contracts: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """Per feed, in one scan: ``rows`` delivered and ``event_violations`` (rows of :func:`validate_events`).
+
+    Valid rows are grouped under a null offset, so the partial aggregate
+    folds them into one row per feed and task; only violating rows keep
+    their own ``arrival_seq`` group, which makes identical retried copies
+    count once.
+    """
+    r = _event_rules(contracts, deliveries)
+    n = F.size("_rules")
+    per = r.groupBy(FEED, F.when(n > 0, F.col(ARRIVAL)).alias("_a")).agg(
+        F.count(F.lit(1)).alias("rows"), F.max(n).alias("_n")
+    )
+    return per.groupBy(FEED).agg(
+        F.sum("rows").cast("bigint").alias("rows"),
+        F.sum(F.when(F.col("_a").isNotNull(), F.col("_n")).otherwise(0)).cast("bigint").alias("event_violations"),
+    )
+
+
 def contract_acceptance(contracts: DataFrame, baseline: DataFrame, deliveries: DataFrame) -> DataFrame:
     """Which feeds may run: ``(contract_id, accepted, *_violations)``.
 
     One row per feed found in any of the three tables; ``accepted`` only for
     a feed with a contract and no contract, baseline or event violation.
+    The delivery table is scanned once (:func:`delivery_summary`); the
+    contract rules are then evaluated on per-feed rows.
     """
-    def per_feed(v: DataFrame, name: str) -> DataFrame:
-        return v.groupBy(FEED).agg(F.count(F.lit(1)).alias(name))
-
-    feeds = contract_ids(contracts, baseline, deliveries)
-    counts = (
-        feeds.join(per_feed(validate_contract(contracts, baseline, deliveries), "contract_violations"), FEED, "left")
-        .join(per_feed(validate_baseline(baseline), "baseline_violations"), FEED, "left")
-        .join(per_feed(validate_events(contracts, deliveries), "event_violations"), FEED, "left")
-        .join(contracts.select(FEED, F.lit(True).alias("_known")), FEED, "left")
-        .na.fill(0, ["contract_violations", "baseline_violations", "event_violations"])
+    events = delivery_summary(contracts, deliveries)
+    base_violations = validate_baseline(baseline).groupBy(FEED).agg(F.count(F.lit(1)).alias("baseline_violations"))
+    base_feeds = baseline.groupBy(FEED).agg(F.lit(True).alias("_has_base"))
+    order = F.array(*[F.lit(c) for c in POSITION_ORDER])
+    own = contracts.select(
+        FEED,
+        F.lit(True).alias("_known"),
+        (
+            (~F.coalesce(F.col("position_order") == order, F.lit(False))).cast("int")
+            + (F.size("batch_order") == 0).cast("int")
+            + (F.size(F.array_distinct("batch_order")) < F.size("batch_order")).cast("int")
+        ).alias("_own"),
+    )
+    feeds = contract_ids(contracts, base_feeds, events)
+    j = (
+        feeds.join(own, FEED, "left")
+        .join(base_feeds, FEED, "left")
+        .join(events, FEED, "left")
+        .join(base_violations, FEED, "left")
     )
-    accepted = (
-        F.coalesce(F.col("_known"), F.lit(False))
-        & (F.col("contract_violations") == 0)
-        & (F.col("baseline_violations") == 0)
-        & (F.col("event_violations") == 0)
+    known = F.coalesce(F.col("_known"), F.lit(False))
+    has_base = F.coalesce(F.col("_has_base"), F.lit(False))
+    has_events = F.coalesce(F.col("rows"), F.lit(0)) > 0
+    contract_v = F.when(~known, F.lit(1)).otherwise(
+        F.col("_own") + (~has_base).cast("int") + (~has_events).cast("int")
     )
-    return counts.select(
+    base_v = F.coalesce(F.col("baseline_violations"), F.lit(0))
+    event_v = F.coalesce(F.col("event_violations"), F.lit(0))
+    return j.select(
         FEED,
-        accepted.alias("accepted"),
-        F.col("contract_violations").cast("bigint"),
-        F.col("baseline_violations").cast("bigint"),
-        F.col("event_violations").cast("bigint"),
+        (known & (contract_v == 0) & (base_v == 0) & (event_v == 0)).alias("accepted"),
+        contract_v.cast("bigint").alias("contract_violations"),
+        base_v.cast("bigint").alias("baseline_violations"),
+        event_v.cast("bigint").alias("event_violations"),
     )
