@@ -1,4 +1,4 @@
-"""Spark results against the reference SQL, run by DuckDB over the same tables."""
+"""Spark results against the oracle SQL, run by DuckDB over the same tables."""
 
 from __future__ import annotations
 
@@ -58,7 +58,7 @@ def duck(folder):
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_matches_reference_sql(spark, folder, duck, name):
+def test_matches_oracle_sql(spark, folder, duck, name):
     fn, sql = CASES[name]
     got = Counter(tuple(_norm(v) for v in r) for r in fn(spark, folder).collect())
     want = Counter(tuple(_norm(v) for v in r) for r in duck.execute(sql).fetchall())

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the queries whose result SQL can state.
+"""Oracle SQL (DuckDB dialect) for the queries whose result SQL can state.
 
 Each constant is the shared rule CTEs of ``sql/catalog_rules.sql`` followed
 by the query's own final ``SELECT``, over views named ``load_contracts``,

@@ -1,4 +1,4 @@
--- Reference formulation of the catalog change-data-capture rules in plain SQL
+-- The catalog change-data-capture rules restated in plain SQL
 -- (DuckDB dialect), over the tables load_contracts, catalog_baseline and
 -- change_deliveries. It is written independently of the Spark plans: batch
 -- priors come from a join against all earlier versions instead of a window,
