@@ -113,3 +113,10 @@ def test_batching_does_not_change_final_state(spark, result):
     labels = [f"B{i + 1}" for i in range(len(EVENTS))]
     r = backfill(Feeds(tables(spark, events=events, batch_order=labels)))
     assert r.state.where("product_id = 'P100'").first().last_event_id == "E19"
+
+
+def test_hot_group_split_gives_same_ledger(spark, result):
+    # every group with two or more events is treated as hot and joined map-side
+    hot = backfill(Feeds(tables(spark)), stored=True, hot_rows=2)
+    assert hot.hot_groups is not None and hot.hot_groups.count() > 0
+    assert _rows(hot.ledger, LEDGER_COLUMNS) == _rows(result.ledger, LEDGER_COLUMNS)

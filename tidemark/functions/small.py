@@ -4,6 +4,8 @@ Contract-level tables (one row per feed, one row per batch label of a feed)
 are bounded by the contract list, not by the data volume. They are still
 measured before being broadcast: past the bound the join falls back to a
 shuffle, so a surprise never sends an unbounded table to every executor.
+The measurement of a file-backed table is remembered per set of input
+files, since landed files do not change.
 """
 
 from __future__ import annotations
@@ -14,13 +16,21 @@ from pyspark.sql import functions as F
 # Contract-derived tables above this many rows are joined with a shuffle instead.
 MAX_BROADCAST_ROWS = 1_000_000
 
+_measured: dict[tuple, bool] = {}
+
+
+def within_bound(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> bool:
+    """Whether ``df`` has at most ``max_rows`` rows (counts at most ``max_rows + 1``)."""
+    files = tuple(sorted(df.inputFiles()))
+    key = (df.semanticHash(), files, max_rows) if files else None
+    if key is not None and key in _measured:
+        return _measured[key]
+    ok = df.limit(max_rows + 1).count() <= max_rows
+    if key is not None:
+        _measured[key] = ok
+    return ok
+
 
 def broadcast_bounded(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Hint a broadcast when ``df`` has at most ``max_rows`` rows.
-
-    Counting runs a small job over the (contract-sized) input; the hint is
-    dropped when the count exceeds the bound.
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
+    """Hint a broadcast when ``df`` has at most ``max_rows`` rows, else leave the join to a shuffle."""
+    return F.broadcast(df) if within_bound(df, max_rows) else df

@@ -150,12 +150,16 @@ def group_decisions(history: DataFrame) -> DataFrame:
     return history.where(F.col("decision").isNotNull())
 
 
-def decide_events(events: DataFrame, history: DataFrame) -> DataFrame:
+def decide_events(events: DataFrame, history: DataFrame, hot: DataFrame | None = None) -> DataFrame:
     """Ledger rows: every event with its decision, winner and prior position.
 
     Joins events to their batch group on ``(feed, key, batch_ord)``; the
-    group side has one row per key, and a group holding a large share of all
-    events is split across tasks by adaptive skew-join handling.
+    group side has one row per group. ``hot`` optionally names the groups
+    (``contract_id, product_id, batch_ord``) too large for one task: their
+    group rows are broadcast (the caller bounds their number) and their
+    events join map-side without being shuffled, while all other groups go
+    through the shuffle join. Without ``hot``, adaptive skew-join handling
+    splits an oversized partition at run time.
     """
     g = group_decisions(history).select(
         FEED,
@@ -171,7 +175,15 @@ def decide_events(events: DataFrame, history: DataFrame) -> DataFrame:
         F.col("prior.name").alias("prior_name"),
         F.col("prior.price").alias("prior_price"),
     )
-    j = events.join(g, [FEED, KEY, BATCH_ORD], "inner")
+    keys = [FEED, KEY, BATCH_ORD]
+    if hot is None:
+        j = events.join(g, keys, "inner")
+    else:
+        hot_keys = F.broadcast(hot.select(*keys))
+        hot_groups = F.broadcast(g.join(hot_keys, keys, "left_semi"))
+        j = events.join(hot_groups, keys, "inner").unionByName(
+            events.join(hot_keys, keys, "left_anti").join(g.join(hot_keys, keys, "left_anti"), keys, "inner")
+        )
     decision = F.when(F.col(EVENT) == F.col("winner_event_id"), F.col("_group_decision")).otherwise(F.lit(SUPERSEDED))
     return j.select(
         FEED,

@@ -89,14 +89,14 @@ def validate_baseline(baseline: DataFrame) -> DataFrame:
     return row_rules.unionByName(repeated).distinct()
 
 
-def _event_rules(contracts: DataFrame, deliveries: DataFrame) -> DataFrame:
-    """Deliveries with ``_rules``: the array of rules each row breaks."""
+def _event_rule_checks(contracts: DataFrame, deliveries: DataFrame) -> tuple[DataFrame, list[tuple[str, Column]]]:
+    """Deliveries joined to their contract's batch order, and each rule's condition."""
     orders = broadcast_bounded(contracts.select(FEED, F.col("batch_order").alias("_order"), F.lit(True).alias("_known")))
     d = deliveries.join(orders, FEED, "left")
     op = F.col(OP)
     is_upsert = F.coalesce(op.isin(*UPSERT_OPS), F.lit(False))
     is_delete = F.coalesce(op == F.lit("D"), F.lit(False))
-    known_rules = _rules(
+    checks = [
         ("event_id_missing", is_empty(EVENT)),
         ("product_id_missing", is_empty(KEY)),
         ("batch_not_in_contract", ~F.coalesce(F.array_contains("_order", F.col(BATCH)), F.lit(False))),
@@ -106,8 +106,14 @@ def _event_rules(contracts: DataFrame, deliveries: DataFrame) -> DataFrame:
         ("delete_has_payload", is_delete & (~is_empty("name") | ~is_empty("price"))),
         ("upsert_missing_payload", is_upsert & (is_empty("name") | is_empty("price"))),
         ("price_invalid", is_upsert & ~is_empty("price") & ~is_valid_price("price")),
-    )
-    rules = F.when(F.col("_known").isNull(), F.array(F.lit("unknown_contract"))).otherwise(known_rules)
+    ]
+    return d, checks
+
+
+def _event_rules(contracts: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """Deliveries with ``_rules``: the array of rules each row breaks."""
+    d, checks = _event_rule_checks(contracts, deliveries)
+    rules = F.when(F.col("_known").isNull(), F.array(F.lit("unknown_contract"))).otherwise(_rules(*checks))
     return d.select(FEED, ARRIVAL, EVENT, rules.alias("_rules"))
 
 
@@ -135,9 +141,10 @@ def delivery_summary(contracts: DataFrame, deliveries: DataFrame) -> DataFrame:
     their own ``arrival_seq`` group, which makes identical retried copies
     count once.
     """
-    r = _event_rules(contracts, deliveries)
-    n = F.size("_rules")
-    per = r.groupBy(FEED, F.when(n > 0, F.col(ARRIVAL)).alias("_a")).agg(
+    d, checks = _event_rule_checks(contracts, deliveries)
+    broken = sum((cond.cast("int") for _, cond in checks), F.lit(0))
+    n = F.when(F.col("_known").isNull(), F.lit(1)).otherwise(broken)
+    per = d.groupBy(FEED, F.when(n > 0, F.col(ARRIVAL)).alias("_a")).agg(
         F.count(F.lit(1)).alias("rows"), F.max(n).alias("_n")
     )
     return per.groupBy(FEED).agg(

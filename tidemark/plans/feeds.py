@@ -17,7 +17,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.functions.small import MAX_BROADCAST_ROWS
+from tidemark.functions.small import within_bound
 from tidemark.operators.ingest import dedupe_events, type_events, with_batch_ord
 from tidemark.operators.validate import contract_acceptance
 from tidemark.sources.tables import FeedTables
@@ -35,7 +35,7 @@ class Feeds:
 
     @cached_property
     def _contracts_bounded(self) -> bool:
-        return self.tables.contracts.limit(MAX_BROADCAST_ROWS + 1).count() <= MAX_BROADCAST_ROWS
+        return within_bound(self.tables.contracts)
 
     def small(self, df: DataFrame) -> DataFrame:
         """Broadcast a contract-derived table when the contract list is within bounds."""
