@@ -209,20 +209,40 @@ class ResultStore:
         )
 
 
-def apply_and_commit(store: ResultStore, step: str, prev: Stored, raw: DataFrame, labels: DataFrame) -> Stored:
+def label_filter(labels: list[tuple[str, str]]):
+    """A literal predicate on ``(contract_id, batch_id)``; on tables partitioned by both it prunes partitions."""
+    cond = F.lit(False)
+    for feed, batch in labels:
+        cond = cond | ((F.col(FEED) == F.lit(feed)) & (F.col(BATCH) == F.lit(batch)))
+    return cond
+
+
+def apply_and_commit(
+    store: ResultStore, step: str, prev: Stored, raw: DataFrame, labels: list[tuple[str, str, int]]
+) -> Stored:
     """:func:`apply_batch` with each table written before the next reads it.
 
-    The ledger rows are appended first, the merge reads the stored APPLY
-    rows back, and the receipt counts the written state; the step marker is
-    written last. A step already committed is not applied again.
+    ``labels`` is the (small, per-feed) list of ``(contract_id, batch_id,
+    batch_ord)`` to apply. ``raw`` and the stored ledger are partitioned by
+    feed and batch, so every read of this step touches only the partitions
+    of its own labels: an event id can only be in the ledger under the batch
+    of its first arrival. The ledger rows are appended first, the merge reads
+    the stored APPLY rows back, and the receipt counts the written state; the
+    step marker is written last. A step already committed is not applied again.
     """
     if store.committed(step):
         return store.read(step)
-    events = batch_events(raw, labels)
+    spark = store.spark
+    pairs = [(f, b) for f, b, _ in labels]
+    label_df = spark.createDataFrame(labels, f"{FEED} string, {BATCH} string, {BATCH_ORD} int")
+    this_batch = label_filter(pairs)
+    events = raw.where(this_batch)
     decisions = decide_batch(events, prev.state)
-    store.append_ledger(decisions.select(*LEDGER_COLUMNS).join(prev.ledger.select(FEED, EVENT), [FEED, EVENT], "left_anti"))
-    ledger = store.ledger()
-    state = store.write_state(step, merge_state(prev.state, applied_events(raw, ledger, labels)))
-    store.write_receipts(step, upsert_receipt(prev.receipts, batch_receipt(ledger, state, labels)))
+    logged = prev.ledger.where(this_batch).select(FEED, EVENT)
+    store.append_ledger(decisions.select(*LEDGER_COLUMNS).join(logged, [FEED, EVENT], "left_anti"))
+    ledger = store.ledger().where(this_batch)
+    applied = events.join(ledger.where(F.col("decision") == APPLY).select(FEED, EVENT), [FEED, EVENT], "left_semi")
+    state = store.write_state(step, merge_state(prev.state, applied.select(*EVENT_COLUMNS)))
+    store.write_receipts(step, upsert_receipt(prev.receipts, batch_receipt(ledger, state, F.broadcast(label_df))))
     store.mark(step)
     return store.read(step)
