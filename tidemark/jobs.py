@@ -216,7 +216,8 @@ def apply_next_batch(spark: SparkSession, folder: str, n: int = 2) -> DataFrame:
     labels = _labels(f, n)
     store = incremental.ResultStore(spark, fresh_dir(spark, "next-batch"))
     prev = store.save(f"after-{n - 1}", _stored_after(f, n - 1))
-    result = incremental.apply_and_commit(store, f"after-{n}", prev, f.events, labels)
+    todo = [(r[FEED], r[BATCH], r[BATCH_ORD]) for r in labels.collect()]
+    result = incremental.apply_and_commit(store, f"after-{n}", prev, f.events, todo)
     return _only_feeds(result.state, labels)
 
 
