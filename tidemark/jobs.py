@@ -29,7 +29,6 @@ from tidemark.spec import (
     FEED,
     LEDGER_COLUMNS,
     RECEIPT_COLUMNS,
-    STATE_COLUMNS,
 )
 from tidemark.storage import fresh_dir
 
@@ -390,7 +389,3 @@ def run_summary(spark: SparkSession, folder: str) -> DataFrame:
     from tidemark.plans.summary import run_summary as _summary
 
     return _summary(load(spark, folder))
-
-
-def state_columns(df: DataFrame) -> DataFrame:
-    return df.select(*STATE_COLUMNS)

@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.spec import APPLY, BATCH, BATCH_ORD, DECISIONS, FEED, RECEIPT_COLUMNS, STALE, SUPERSEDED
+from tidemark.spec import APPLY, BATCH, BATCH_ORD, DECISIONS, FEED, STALE, SUPERSEDED
 
 
 def batch_decision_counts(ledger: DataFrame) -> DataFrame:
@@ -86,10 +86,6 @@ def receipts_from_history(history: DataFrame, batch_index: DataFrame, start_ord:
     return r
 
 
-def receipts_columns(receipts: DataFrame) -> DataFrame:
-    return receipts.select(*RECEIPT_COLUMNS)
-
-
 def upsert_receipt(receipts: DataFrame, receipt: DataFrame) -> DataFrame:
     """Insert or replace receipts by ``(contract_id, batch_id)``; the new counts win."""
     keep = receipts.join(receipt.select(FEED, BATCH), [FEED, BATCH], "left_anti")

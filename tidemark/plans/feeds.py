@@ -97,7 +97,3 @@ class Feeds:
     def events(self) -> DataFrame:
         """First arrivals of valid runs with their ``batch_ord`` (the raw event log)."""
         return with_batch_ord(dedupe_events(self.typed), self.batch_index)
-
-
-def feeds_of(tables: FeedTables) -> Feeds:
-    return Feeds(tables)
