@@ -159,40 +159,35 @@ def contract_acceptance(contracts: DataFrame, baseline: DataFrame, deliveries: D
     One row per feed found in any of the three tables; ``accepted`` only for
     a feed with a contract and no contract, baseline or event violation.
     The delivery table is scanned once (:func:`delivery_summary`); the
-    contract rules are then evaluated on per-feed rows.
+    per-feed facts of the three tables are then stacked and folded in one
+    small aggregate instead of a chain of joins.
     """
-    events = delivery_summary(contracts, deliveries)
-    base_violations = validate_baseline(baseline).groupBy(FEED).agg(F.count(F.lit(1)).alias("baseline_violations"))
-    base_feeds = baseline.groupBy(FEED).agg(F.lit(True).alias("_has_base"))
     order = F.array(*[F.lit(c) for c in POSITION_ORDER])
-    own = contracts.select(
-        FEED,
-        F.lit(True).alias("_known"),
-        (
-            (~F.coalesce(F.col("position_order") == order, F.lit(False))).cast("int")
-            + (F.size("batch_order") == 0).cast("int")
-            + (F.size(F.array_distinct("batch_order")) < F.size("batch_order")).cast("int")
-        ).alias("_own"),
+    own = (
+        (~F.coalesce(F.col("position_order") == order, F.lit(False))).cast("int")
+        + (F.size("batch_order") == 0).cast("int")
+        + (F.size(F.array_distinct("batch_order")) < F.size("batch_order")).cast("int")
     )
-    feeds = contract_ids(contracts, base_feeds, events)
-    j = (
-        feeds.join(own, FEED, "left")
-        .join(base_feeds, FEED, "left")
-        .join(events, FEED, "left")
-        .join(base_violations, FEED, "left")
+
+    def facts(df: DataFrame, **cols) -> DataFrame:
+        names = ["_known", "_own", "_base", "_rows", "_ev", "_bv"]
+        return df.select(FEED, *[(cols.get(n, F.lit(0))).cast("long").alias(n) for n in names])
+
+    stacked = (
+        facts(contracts, _known=F.lit(1), _own=own)
+        .unionByName(facts(baseline.groupBy(FEED).agg(F.count(F.lit(1)).alias("n")), _base=F.col("n")))
+        .unionByName(facts(delivery_summary(contracts, deliveries), _rows=F.col("rows"), _ev=F.col("event_violations")))
+        .unionByName(facts(validate_baseline(baseline).groupBy(FEED).agg(F.count(F.lit(1)).alias("n")), _bv=F.col("n")))
     )
-    known = F.coalesce(F.col("_known"), F.lit(False))
-    has_base = F.coalesce(F.col("_has_base"), F.lit(False))
-    has_events = F.coalesce(F.col("rows"), F.lit(0)) > 0
+    per = stacked.groupBy(FEED).agg(*[F.sum(c).alias(c) for c in ["_known", "_own", "_base", "_rows", "_ev", "_bv"]])
+    known = F.col("_known") > 0
     contract_v = F.when(~known, F.lit(1)).otherwise(
-        F.col("_own") + (~has_base).cast("int") + (~has_events).cast("int")
+        F.col("_own") + (F.col("_base") == 0).cast("int") + (F.col("_rows") == 0).cast("int")
     )
-    base_v = F.coalesce(F.col("baseline_violations"), F.lit(0))
-    event_v = F.coalesce(F.col("event_violations"), F.lit(0))
-    return j.select(
+    return per.select(
         FEED,
-        (known & (contract_v == 0) & (base_v == 0) & (event_v == 0)).alias("accepted"),
+        (known & (contract_v == 0) & (F.col("_bv") == 0) & (F.col("_ev") == 0)).alias("accepted"),
         contract_v.cast("bigint").alias("contract_violations"),
-        base_v.cast("bigint").alias("baseline_violations"),
-        event_v.cast("bigint").alias("event_violations"),
+        F.col("_bv").cast("bigint").alias("baseline_violations"),
+        F.col("_ev").cast("bigint").alias("event_violations"),
     )
