@@ -213,10 +213,15 @@ def apply_next_batch(spark: SparkSession, folder: str, n: int = 2) -> DataFrame:
     """Apply batch ``n`` of each feed to the stored result of its first ``n - 1`` batches."""
     f = load(spark, folder)
     labels = _labels(f, n)
-    store = incremental.ResultStore(spark, fresh_dir(spark, "next-batch"))
-    prev = store.save(f"after-{n - 1}", _stored_after(f, n - 1))
+    from tidemark.plans.daily import write_raw_log
+
+    root = fresh_dir(spark, "next-batch")
+    store = incremental.ResultStore(spark, root)
+    raw = write_raw_log(f, f"{root}/raw")
+    before = backfill(f, upto=n - 1, raw=raw)
+    prev = store.save(f"after-{n - 1}", incremental.Stored(before.state, before.ledger, before.receipts))
     todo = [(r[FEED], r[BATCH], r[BATCH_ORD]) for r in labels.collect()]
-    result = incremental.apply_and_commit(store, f"after-{n}", prev, f.events, todo)
+    result = incremental.apply_and_commit(store, f"after-{n}", prev, raw, todo)
     return _only_feeds(result.state, labels)
 
 

@@ -39,6 +39,7 @@ class CdcResult:
     upto: int | None = None
     stored: bool = False
     hot_rows: int = HOT_GROUP_ROWS
+    raw: DataFrame | None = None
 
     @cached_property
     def seed(self) -> DataFrame:
@@ -47,6 +48,8 @@ class CdcResult:
     @cached_property
     def events(self) -> DataFrame:
         """The raw event log: first arrivals with their batch position."""
+        if self.raw is not None:
+            return self.raw if self.upto is None else self.raw.where(F.col(BATCH_ORD) <= self.upto)
         e = self.feeds.events
         e = e if self.upto is None else e.where(F.col(BATCH_ORD) <= self.upto)
         return materialize(e, "raw-log") if self.stored else e
@@ -104,14 +107,22 @@ class CdcResult:
         return history_to_state(self.history, n)
 
 
-def backfill(feeds: Feeds, upto: int | None = None, stored: bool = False, hot_rows: int = HOT_GROUP_ROWS) -> CdcResult:
+def backfill(
+    feeds: Feeds,
+    upto: int | None = None,
+    stored: bool = False,
+    hot_rows: int = HOT_GROUP_ROWS,
+    raw: DataFrame | None = None,
+) -> CdcResult:
     """Replay every valid feed (optionally only its first ``upto`` batches).
 
     With ``stored``, the raw event log and the version history are written
     to shared storage once and every output is derived from them, which
-    keeps the plans of jobs that need several outputs small.
+    keeps the plans of jobs that need several outputs small. ``raw`` is an
+    already written raw event log (with ``batch_ord``) to read instead of
+    deduplicating the deliveries again.
     """
-    return CdcResult(feeds, upto, stored, hot_rows)
+    return CdcResult(feeds, upto, stored, hot_rows, raw)
 
 
 def last_labels(feeds: Feeds) -> DataFrame:

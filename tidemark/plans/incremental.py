@@ -46,7 +46,7 @@ from tidemark.spec import (
     STATE_SCHEMA,
     SUPERSEDED,
 )
-from tidemark.storage import Files
+from tidemark.storage import Files, clustered
 
 
 @dataclass(frozen=True)
@@ -174,7 +174,7 @@ class ResultStore:
         return self.files.exists(f"{self.root}/steps/{step}")
 
     def append_ledger(self, rows: DataFrame) -> None:
-        rows.write.mode("append").partitionBy(FEED, BATCH).parquet(f"{self.root}/ledger")
+        clustered(rows).write.mode("append").partitionBy(FEED, BATCH).parquet(f"{self.root}/ledger")
 
     def ledger(self) -> DataFrame:
         path = f"{self.root}/ledger"

@@ -90,3 +90,16 @@ def materialize(df, purpose: str):
     path = fresh_dir(spark, purpose)
     df.write.parquet(path)
     return spark.read.parquet(path)
+
+
+def clustered(df):
+    """Cluster rows by feed and batch before a write partitioned by them.
+
+    A ``rebalance`` hint lets adaptive execution gather each partition
+    folder's rows into few files while still splitting an oversized (skewed)
+    feed and batch over several tasks, which a plain ``repartition`` would
+    not.
+    """
+    from tidemark.spec import BATCH, FEED
+
+    return df.hint("rebalance", FEED, BATCH)
