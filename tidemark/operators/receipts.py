@@ -32,9 +32,7 @@ def batch_decision_counts(ledger: DataFrame) -> DataFrame:
 def decision_distribution(ledger: DataFrame, feeds: DataFrame) -> DataFrame:
     """Events per decision for each feed, all three decisions listed (zero when absent)."""
     counts = ledger.groupBy(FEED, "decision").agg(F.count(F.lit(1)).alias("events"))
-    grid = feeds.select(FEED).crossJoin(
-        F.broadcast(feeds.sparkSession.createDataFrame([(d,) for d in DECISIONS], "decision string"))
-    )
+    grid = feeds.select(FEED, F.explode(F.array(*[F.lit(d) for d in DECISIONS])).alias("decision"))
     return grid.join(counts, [FEED, "decision"], "left").select(
         FEED, "decision", F.coalesce("events", F.lit(0)).cast("bigint").alias("events")
     )
