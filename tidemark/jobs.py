@@ -371,9 +371,9 @@ def price_changes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_distinct_products_per_batch(spark: SparkSession, folder: str) -> DataFrame:
-    """HyperLogLog++ estimate of distinct products per feed and batch (1% relative standard error)."""
+    """HyperLogLog++ estimate of distinct products per feed and batch (0.5% relative standard error)."""
     e = load(spark, folder).events
-    return e.groupBy(FEED, BATCH).agg(F.approx_count_distinct("product_id", 0.01).cast("double").alias("approx_products"))
+    return e.groupBy(FEED, BATCH).agg(F.approx_count_distinct("product_id", 0.005).cast("double").alias("approx_products"))
 
 
 def approx_heavy_products(spark: SparkSession, folder: str, share: float = 0.01) -> DataFrame:
