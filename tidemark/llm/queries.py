@@ -4,21 +4,56 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.llm.decontamination import contaminated
+from tidemark.llm.html_text import extract_text
 from tidemark.llm.line_dedup import drop_repeated_lines
 from tidemark.llm.near_duplicates import near_duplicates
 from tidemark.llm.packing import pack
+from tidemark.llm.pii import KINDS, find_personal_data
 from tidemark.llm.quality import quality, train
 from tidemark.llm.tables import remainder
+from tidemark.llm.url_rules import judge_urls
+
+#: Host, path and verdict of the rules for page addresses.
+URL_RULES = (
+    ("org", "/", "allow"),
+    ("example.org", "/es/", "block"),
+    ("example.org", "/en/1", "block"),
+    ("com", "/fr/", "allow"),
+    ("com", "/de/", "block"),
+)
 
 
 def _read(spark: SparkSession, folder: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{table}.parquet")
 
 
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Count and list the personal data of every document."""
+    found = find_personal_data(_read(spark, folder, "documents"))
+
+    def written(kinds: tuple[str, ...]) -> Column:
+        of_kinds = F.filter("spans", lambda s: s["kind"].isin(*kinds))
+        return F.array_join(F.transform(of_kinds, lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ",")
+
+    counts = [F.size(F.filter("spans", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{k}") for k in KINDS[:4]]
+    return found.select("doc_id", *counts, F.sha2(written(KINDS[:4]).cast("binary"), 256).alias("base_sha256"), written(KINDS).alias("spans"))
+
+
+def judged_urls(spark: SparkSession, folder: str) -> DataFrame:
+    """Judge every page address by the URL rules."""
+    rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
+    return judge_urls(_read(spark, folder, "pages").select("page_id", "url"), rules).drop("url")
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every page."""
+    return extract_text(_read(spark, folder, "pages"))
+
+
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Score every document; a third of the ids is held out of training."""
     docs, labels = _read(spark, folder, "documents"), _read(spark, folder, "labels")
