@@ -16,6 +16,7 @@ from tidemark.llm.pii import KINDS, find_personal_data
 from tidemark.llm.quality import quality, train
 from tidemark.llm.tables import remainder
 from tidemark.llm.url_rules import judge_urls
+from tidemark.llm.vector_links import linked_vectors
 
 #: Host, path and verdict of the rules for page addresses.
 URL_RULES = (
@@ -83,3 +84,8 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """The documents that hold passages of benchmark items."""
     return contaminated(_read(spark, folder, "documents"), _read(spark, folder, "benchmark"))
+
+
+def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Links and components of all embeddings at a cosine of 0.95."""
+    return linked_vectors(_read(spark, folder, "embeddings"))
