@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tidemark.llm.decontamination import contaminated
 from tidemark.llm.html_text import extract_text
+from tidemark.llm.language_model import score_texts
 from tidemark.llm.line_dedup import drop_repeated_lines
 from tidemark.llm.near_duplicates import near_duplicates
 from tidemark.llm.packing import pack
@@ -89,3 +90,11 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """Links and components of all embeddings at a cosine of 0.95."""
     return linked_vectors(_read(spark, folder, "embeddings"))
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Score every document by a language model; a tenth of the ids is held out of training."""
+    docs = _read(spark, folder, "documents").select("doc_id", "text")
+    held_out = F.coalesce(remainder(F.col("doc_id"), 10) == 0, F.lit(False))
+    scored = score_texts(docs, docs.where(~held_out))
+    return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
