@@ -174,8 +174,9 @@ def find_personal_data(docs: DataFrame, doc_id: str = "doc_id", text: str = "tex
     """The spans of personal data of each text: the id and ``spans``.
 
     ``spans`` lists kind, start and end (code points, end exclusive) by kind in
-    the order of ``KINDS``, then by start. Certain spans always stay; a selected
-    candidate is added where it overlaps none of them. One row for each input
+    the order of ``KINDS``, then by start. Certain spans always stay; a candidate
+    that has evidence of its own or is selected by the trees is added where it
+    overlaps none of them. One row for each input
     row; null and empty texts have no spans, and ids may be null or repeat.
     """
     body = F.coalesce(F.col(text), F.lit(""))
@@ -200,7 +201,7 @@ def find_personal_data(docs: DataFrame, doc_id: str = "doc_id", text: str = "tex
     found = found.select("doc", F.transform("certain", place).alias("certain"), F.transform("proposed", judged).alias("proposed")).checkpoint()
     keys = _chosen(found.select(F.explode("proposed").alias("c")).select("c.key", "c.evidence"), precision)
     chosen = F.array(*[F.lit(k) for k in keys]).cast("array<string>")
-    added = F.filter("proposed", lambda span: ~span["overlap"] & F.array_contains(chosen, span["key"]))
+    added = F.filter("proposed", lambda span: ~span["overlap"] & ((span["evidence"] == 1) | F.array_contains(chosen, span["key"])))
     return found.select(F.col("doc").alias(doc_id), F.concat("certain", F.transform(added, place)).alias("spans"))
 
 

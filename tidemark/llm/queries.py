@@ -41,8 +41,10 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
         of_kinds = F.filter("spans", lambda s: s["kind"].isin(*kinds))
         return F.array_join(F.transform(of_kinds, lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ",")
 
-    counts = [F.size(F.filter("spans", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{k}") for k in KINDS[:4]]
-    return found.select("doc_id", *counts, F.sha2(written(KINDS[:4]).cast("binary"), 256).alias("base_sha256"), written(KINDS).alias("spans"))
+    def count(kind: str) -> Column:
+        return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    return found.select("doc_id", *map(count, KINDS[:4]), F.sha2(written(KINDS[:4]).cast("binary"), 256).alias("base_sha256"), written(KINDS).alias("spans"))
 
 
 def judged_urls(spark: SparkSession, folder: str) -> DataFrame:
