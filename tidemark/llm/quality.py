@@ -63,6 +63,15 @@ def features(texts: pa.Array) -> np.ndarray:
     return out
 
 
+def _steps(x: np.ndarray) -> np.ndarray:
+    """Features as whole steps from 0 to 255, a quarter of the size."""
+    return np.rint(255 * x).astype(np.uint8)
+
+
+def _numbers(x: np.ndarray) -> np.ndarray:
+    return x / 255 if x.dtype == np.uint8 else x
+
+
 @dataclass
 class Network:
     """One hidden layer of rectified units and a logistic output."""
@@ -79,7 +88,8 @@ class Network:
         return cls(hidden, np.zeros(HIDDEN), rng.normal(0, HIDDEN**-0.5, HIDDEN), np.zeros(1))
 
     def margin(self, x: np.ndarray) -> np.ndarray:
-        return np.maximum(x @ self.hidden + self.hidden_bias, 0) @ self.output + self.output_bias[0]
+        rows = [np.maximum(_numbers(x[at : at + 4096]) @ self.hidden + self.hidden_bias, 0) for at in range(0, len(x), 4096)]
+        return np.concatenate([np.zeros((0, HIDDEN)), *rows]) @ self.output + self.output_bias[0]
 
     def gradient(self, x: np.ndarray, by_margin: np.ndarray) -> list[np.ndarray]:
         active = x @ self.hidden + self.hidden_bias
@@ -100,7 +110,7 @@ def fit(positive: np.ndarray, unlabelled: np.ndarray, prior: float, steps: int =
     first = [np.zeros_like(p) for p in model.parts()]
     second = [np.zeros_like(p) for p in model.parts()]
     for step in range(1, steps + 1):
-        p, u = (x[rng.integers(0, len(x), batch)].astype(float) for x in (positive, unlabelled))
+        p, u = (_numbers(x[rng.integers(0, len(x), batch)]) for x in (positive, unlabelled))
         mp, mu = model.margin(p), model.margin(u)
         negative = np.logaddexp(0, mu).mean() - prior * np.logaddexp(0, mp).mean()
         as_negative = [g - prior * h for g, h in zip(model.gradient(u, _sigmoid(mu) / batch), model.gradient(p, _sigmoid(mp) / batch), strict=True)]
@@ -145,12 +155,12 @@ def train(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str
     source = docs.select(F.col(doc_id).alias("doc"), F.col(text).alias("body")).where("doc is not null")
     share = min(1.0, sample / max(1, source.count()))
     drawn = source.where(F.pmod(F.xxhash64("doc"), F.lit(1 << 20)) < int(share * (1 << 20)))
-    vector = F.arrow_udf(lambda texts: pa.array([x.tobytes() for x in features(texts)], pa.binary()), "binary")
+    vector = F.arrow_udf(lambda texts: pa.array([x.tobytes() for x in _steps(features(texts))], pa.binary()), "binary")
     trusted = labels.select(F.col(doc_id).alias("doc"), F.lit(True).alias("trusted")).distinct()
     rows = drawn.select("doc", vector("body").alias("x")).join(trusted, "doc", "left").select("x", F.col("trusted").isNotNull()).toArrow()
     if not rows.num_rows:
         return Network.start()
-    x = np.frombuffer(b"".join(rows.column(0).to_pylist()), np.float32).reshape(-1, N_FEATURES)
+    x = np.concatenate([buffers(chunk)[0] for chunk in rows.column(0).chunks]).reshape(-1, N_FEATURES)
     known = rows.column(1).to_numpy()
     positive, unlabelled = x[known], x[~known]
     if min(len(positive), len(unlabelled)) < 2:
