@@ -6,8 +6,7 @@ would not fit. Here the table is range-partitioned on the group and order
 keys, so a large group spreads over several partitions. Each row gets its
 number within its (partition, group) slice, and the slices of a group that
 continues from earlier partitions are offset by the sizes of those earlier
-slices. Only one boundary row per partition is ever aggregated or
-broadcast, so the broadcast side is bounded by the partition count.
+slices: a running sum over one row per slice.
 """
 
 from __future__ import annotations
@@ -29,18 +28,10 @@ def ordinal(df: DataFrame, group_cols: list[str], order_cols: list[Column], name
     in_slice = Window.partitionBy("_part", *group_cols).orderBy(*order_cols)
     local = materialize(ranged.withColumn("_local", F.row_number().over(in_slice)), "ordinal")
 
-    key = F.struct(*groups)
-    lasts = local.groupBy("_part").agg(F.max(F.struct(key.alias("g"), F.col("_local").alias("n"))).alias("m")).select(
-        F.col("_part").alias("_q"), F.col("m.g").alias("g"), F.col("m.n").alias("n")
-    )
-    firsts = local.groupBy("_part").agg(F.min(key).alias("g"))
-    offsets = (
-        firsts.join(lasts, (firsts.g == lasts.g) & (lasts._q < firsts._part))
-        .groupBy(firsts._part, firsts.g)
-        .agg(F.sum("n").alias("_offset"))
-        .select("_part", *[F.col(f"g.{c}").alias(c) for c in group_cols], "_offset")
-    )
-    out = local.join(F.broadcast(offsets), ["_part", *group_cols], "left")
+    earlier = Window.partitionBy(*group_cols).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    slices = local.groupBy("_part", *group_cols).agg(F.max("_local").alias("_rows"))
+    offsets = slices.withColumn("_offset", F.sum("_rows").over(earlier)).where("_offset > 0").drop("_rows")
+    out = local.join(offsets, ["_part", *group_cols], "left")
     return out.withColumn(name, (F.col("_local") + F.coalesce(F.col("_offset"), F.lit(0))).cast("long")).drop(
         "_part", "_local", "_offset"
     )

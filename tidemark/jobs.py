@@ -33,6 +33,10 @@ from tidemark.spec import (
 from tidemark.storage import fresh_dir
 
 
+class ReplayDrift(RuntimeError):
+    """A repeated batch changed stored results."""
+
+
 def load(spark: SparkSession, folder: str) -> Feeds:
     return Feeds(read_feed_tables(spark, folder))
 
@@ -254,7 +258,16 @@ def replay_latest_batch_drift(spark: SparkSession, folder: str) -> DataFrame:
                 FEED, F.lit(name).alias("table_name"), F.coalesce("changed_rows", F.lit(0)).cast("bigint").alias("changed_rows")
             )
         )
-    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+    return require_no_drift(parts[0].unionByName(parts[1]).unionByName(parts[2]))
+
+
+def require_no_drift(counts: DataFrame) -> DataFrame:
+    """The stored drift counts; raises ``ReplayDrift`` when any table of any feed changed."""
+    counts = counts.checkpoint()
+    changed = counts.where("changed_rows != 0").take(5)
+    if changed:
+        raise ReplayDrift(f"a replay of the last batch changed {[tuple(r) for r in changed]}")
+    return counts
 
 
 def replay_older_batch_receipt(spark: SparkSession, folder: str) -> DataFrame:
