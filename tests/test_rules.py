@@ -8,7 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from small_feed import EVENTS, EXPECTED_LEDGER, EXPECTED_RECEIPTS, EXPECTED_STATE, FEED, tables
-from tidemark.operators.reports import load_receipt
+from tidemark.jobs import ReplayDrift, require_no_drift
+from tidemark.operators.checks import check_ledger, check_receipts, check_state, ledger_changes, position_regression, table_diff
+from tidemark.operators.reports import feed_lag, load_receipt, redelivery_impact
 from tidemark.plans.backfill import backfill, last_labels
 from tidemark.plans.daily import replay_stepwise
 from tidemark.plans.feeds import Feeds
@@ -115,8 +117,58 @@ def test_batching_does_not_change_final_state(spark, result):
     assert r.state.where("product_id = 'P100'").first().last_event_id == "E19"
 
 
-def test_hot_group_split_gives_same_ledger(spark, result):
-    # every group with two or more events is treated as hot and joined map-side
-    hot = backfill(Feeds(tables(spark)), stored=True, hot_rows=2)
-    assert hot.hot_groups is not None and hot.hot_groups.count() > 0
-    assert _rows(hot.ledger, LEDGER_COLUMNS) == _rows(result.ledger, LEDGER_COLUMNS)
+def test_stored_run_gives_same_ledger(spark, result):
+    assert _rows(backfill(Feeds(tables(spark)), stored=True).ledger, LEDGER_COLUMNS) == _rows(result.ledger, LEDGER_COLUMNS)
+
+
+def _altered(df, where, **values):
+    """The table with some columns of the matching rows changed."""
+    return df.select(*[F.when(F.expr(where), F.expr(values[c]).cast(df.schema[c].dataType)).otherwise(F.col(c)).alias(c) if c in values else c for c in df.columns])
+
+
+def test_table_diff_counts_repeated_rows(spark):
+    a = spark.createDataFrame([(1, None), (1, None), (2, "x")], "k int, v string")
+    b = spark.createDataFrame([(1, None), (3, "y"), (3, "y")], "k int, v string")
+    rows = sorted((tuple(r) for r in table_diff(a, b).collect()), key=str)
+    assert rows == [(1, None, "actual_only"), (2, "x", "actual_only"), (3, "y", "expected_only"), (3, "y", "expected_only")]
+
+
+def test_checks_find_planted_defects(result):
+    state, ledger = result.state, result.ledger
+    moved_back = _altered(state, "product_id = 'P100'", last_lsn="1")
+    assert {r.problem for r in position_regression(state, moved_back).collect()} == {"regressed"}
+    assert {r.problem for r in position_regression(state, state.where("product_id != 'P100'")).collect()} == {"missing"}
+    changed = _altered(ledger, "event_id = 'E04'", decision="'APPLY'").where("event_id != 'E05'")
+    assert {(r.event_id, r.problem) for r in ledger_changes(ledger, changed).collect()} == {("E04", "changed"), ("E05", "missing")}
+    assert check_state(state).isEmpty()
+    assert not check_state(_altered(state, "product_id = 'P700'", name="'Ghost'")).isEmpty()
+    assert not check_state(state.unionByName(state.where("product_id = 'P100'"))).isEmpty()
+    assert check_ledger(ledger, result.events).isEmpty()
+    assert not check_ledger(_altered(ledger, "event_id = 'E04'", decision="'MAYBE'"), result.events).isEmpty()
+    assert not check_ledger(_altered(ledger, "event_id = 'E04'", decided_against_seq="null"), result.events).isEmpty()
+    labels = result.feeds.batch_index
+    assert check_receipts(result.receipts, ledger, labels).isEmpty()
+    assert not check_receipts(_altered(result.receipts, "batch_id = 'B1'", applied="4"), ledger, labels).isEmpty()
+    assert not check_receipts(result.receipts.where("batch_id != 'B2'"), ledger, labels).isEmpty()
+
+
+def test_drift_stops_the_run(spark):
+    drift = spark.createDataFrame([("fixture-a", "catalog_state", 1)], "contract_id string, table_name string, changed_rows bigint")
+    with pytest.raises(ReplayDrift):
+        require_no_drift(drift)
+
+
+def test_lag_skips_labels_without_events(spark):
+    t = tables(spark, batch_order=("B1", "B0", "B2", "B3"))
+    f = Feeds(t)
+    got = {r.batch_id: (r.events, r.lag_seconds) for r in feed_lag(f.deliveries, f.batch_index).collect()}
+    # one event an hour: B1 starts with the first, B2 with the eighth (the seventh is a copy), B3 with the thirteenth
+    assert got == {"B1": (6, 7 * 3600.0), "B0": (0, None), "B2": (5, 5 * 3600.0), "B3": (5, None)}
+
+
+def test_impact_of_redeliveries(spark):
+    again = ("E19", "B3", "P100", "U", "150", "0", "Kettle", "14.00")
+    f = Feeds(tables(spark, events=[*EVENTS, again]))
+    latest = backfill(f, raw=f.last_deliveries)
+    got = [tuple(r) for r in redelivery_impact(backfill(f).state, latest.state).collect()]
+    assert got == [(FEED, "P100", "Kettle", Decimal("13.00"), False, "Kettle", Decimal("14.00"), False)]

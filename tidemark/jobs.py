@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.operators import checks, receipts, reports, state
-from tidemark.operators.decide import batch_winner as _batch_winner
 from tidemark.operators.decide import rank_in_batch as _rank_in_batch
 from tidemark.operators.ingest import select_batch as _select_batch
 from tidemark.operators.validate import validate_baseline as _validate_baseline
@@ -21,6 +20,8 @@ from tidemark.operators.validate import validate_events as _validate_events
 from tidemark.plans import incremental
 from tidemark.plans.backfill import CdcResult, backfill, last_labels
 from tidemark.plans.feeds import Feeds
+from tidemark.plans.summary import replay_drift, summary_json
+from tidemark.plans.summary import run_summary as summarize
 from tidemark.sources.tables import read_feed_tables
 from tidemark.spec import (
     BATCH,
@@ -30,7 +31,7 @@ from tidemark.spec import (
     LEDGER_COLUMNS,
     RECEIPT_COLUMNS,
 )
-from tidemark.storage import fresh_dir
+from tidemark.storage import fresh_dir, materialize
 
 
 class ReplayDrift(RuntimeError):
@@ -113,12 +114,11 @@ def rank_in_batch(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def batch_winner(spark: SparkSession, folder: str) -> DataFrame:
-    r = run(spark, folder)
-    return _batch_winner(r.events, r.groups)
+    return run(spark, folder, stored=True).decisions.select(FEED, "event_id", BATCH, "product_id", "winner_event_id")
 
 
 def prior_position(spark: SparkSession, folder: str) -> DataFrame:
-    d = run(spark, folder).decisions
+    d = run(spark, folder, stored=True).decisions
     return d.select(
         FEED,
         "event_id",
@@ -130,7 +130,7 @@ def prior_position(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def newer_than_state(spark: SparkSession, folder: str) -> DataFrame:
-    d = run(spark, folder).decisions
+    d = run(spark, folder, stored=True).decisions
     from tidemark.functions.position import newer_than, position
 
     prior = F.when(F.col("has_prior"), position("decided_against_lsn", "decided_against_seq", "decided_against_event_id"))
@@ -139,11 +139,14 @@ def newer_than_state(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def decision_ledger(spark: SparkSession, folder: str) -> DataFrame:
-    return run(spark, folder).ledger
+    return run(spark, folder, stored=True).ledger
 
 
 def replay_batches(spark: SparkSession, folder: str) -> DataFrame:
-    return run(spark, folder).state
+    """Apply every batch of every valid feed; store the state, the ledger and the receipts, return the state."""
+    r = run(spark, folder, stored=True)
+    store = incremental.ResultStore(spark, fresh_dir(spark, "replay"))
+    return store.save("all", incremental.Stored(r.state, r.ledger, r.receipts)).state
 
 
 def batch_receipts(spark: SparkSession, folder: str) -> DataFrame:
@@ -159,12 +162,12 @@ def state_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def batch_decision_counts(spark: SparkSession, folder: str) -> DataFrame:
-    return receipts.batch_decision_counts(run(spark, folder).ledger)
+    return receipts.batch_decision_counts(run(spark, folder, stored=True).ledger)
 
 
 def decision_distribution(spark: SparkSession, folder: str) -> DataFrame:
     f = load(spark, folder)
-    return receipts.decision_distribution(backfill(f).ledger, f.accepted)
+    return receipts.decision_distribution(backfill(f, stored=True).ledger, f.accepted)
 
 
 def state_as_of_batch(spark: SparkSession, folder: str, n: int = 10) -> DataFrame:
@@ -224,8 +227,7 @@ def apply_next_batch(spark: SparkSession, folder: str, n: int = 2) -> DataFrame:
     raw = write_raw_log(f, f"{root}/raw")
     before = backfill(f, upto=n - 1, raw=raw)
     prev = store.save(f"after-{n - 1}", incremental.Stored(before.state, before.ledger, before.receipts))
-    todo = [(r[FEED], r[BATCH], r[BATCH_ORD]) for r in labels.collect()]
-    result = incremental.apply_and_commit(store, f"after-{n}", prev, raw, todo)
+    result = incremental.apply_and_commit(store, f"after-{n}", prev, raw, labels)
     return _only_feeds(result.state, labels)
 
 
@@ -244,21 +246,7 @@ def _repeat(f: Feeds, r: CdcResult, labels: DataFrame) -> incremental.Stored:
 
 def replay_latest_batch_drift(spark: SparkSession, folder: str) -> DataFrame:
     f = load(spark, folder)
-    r = backfill(f, stored=True)
-    again = _repeat(f, r, last_labels(f))
-    parts = []
-    for name, before, after in [
-        ("catalog_state", r.state, again.state),
-        ("decision_ledger", r.ledger, again.ledger),
-        ("batch_receipts", r.receipts, again.receipts),
-    ]:
-        diff = checks.table_diff(after, before).groupBy(FEED).agg(F.count(F.lit(1)).alias("changed_rows"))
-        parts.append(
-            f.accepted.join(diff, FEED, "left").select(
-                FEED, F.lit(name).alias("table_name"), F.coalesce("changed_rows", F.lit(0)).cast("bigint").alias("changed_rows")
-            )
-        )
-    return require_no_drift(parts[0].unionByName(parts[1]).unionByName(parts[2]))
+    return require_no_drift(replay_drift(f, backfill(f, stored=True)))
 
 
 def require_no_drift(counts: DataFrame) -> DataFrame:
@@ -342,16 +330,16 @@ def event_fate(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stale_event_report(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.stale_event_report(run(spark, folder).decisions)
+    return reports.stale_event_report(run(spark, folder, stored=True).decisions)
 
 
 def stale_gap_quantiles(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.stale_gap_quantiles(reports.stale_event_report(run(spark, folder).decisions))
+    return reports.stale_gap_quantiles(reports.stale_event_report(run(spark, folder, stored=True).decisions))
 
 
 def rule_case_counts(spark: SparkSession, folder: str) -> DataFrame:
     f = load(spark, folder)
-    return reports.rule_case_counts(backfill(f).decisions, f.accepted)
+    return reports.rule_case_counts(backfill(f, stored=True).decisions, f.accepted)
 
 
 def busiest_products(spark: SparkSession, folder: str) -> DataFrame:
@@ -359,7 +347,7 @@ def busiest_products(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def decision_by_op(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.decision_by_op(run(spark, folder).decisions)
+    return reports.decision_by_op(run(spark, folder, stored=True).decisions)
 
 
 def tombstone_inventory(spark: SparkSession, folder: str) -> DataFrame:
@@ -372,7 +360,7 @@ def batch_key_group_sizes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def catalog_delta(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.catalog_delta(run(spark, folder).decisions)
+    return reports.catalog_delta(run(spark, folder, stored=True).decisions)
 
 
 def product_version_history(spark: SparkSession, folder: str) -> DataFrame:
@@ -380,7 +368,7 @@ def product_version_history(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def price_changes(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.price_changes(run(spark, folder).decisions)
+    return reports.price_changes(run(spark, folder, stored=True).decisions)
 
 
 def approx_distinct_products_per_batch(spark: SparkSession, folder: str) -> DataFrame:
@@ -404,6 +392,19 @@ def approx_heavy_products(spark: SparkSession, folder: str, share: float = 0.01)
 
 
 def run_summary(spark: SparkSession, folder: str) -> DataFrame:
-    from tidemark.plans.summary import run_summary as _summary
+    """One summary row per valid feed, also stored as one JSON object per feed."""
+    summary = materialize(summarize(load(spark, folder)), "summary")
+    summary_json(summary).write.partitionBy(FEED).text(fresh_dir(spark, "summary-json"))
+    return summary
 
-    return _summary(load(spark, folder))
+
+def feed_lag_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per feed and batch label, how long after its first event the label could be closed."""
+    f = load(spark, folder)
+    return reports.feed_lag(f.deliveries, f.batch_index)
+
+
+def redelivery_impact(spark: SparkSession, folder: str) -> DataFrame:
+    """Catalog rows that would differ if the last delivery of an event counted instead of its first."""
+    f = load(spark, folder)
+    return reports.redelivery_impact(backfill(f).state, backfill(f, raw=f.last_deliveries).state)

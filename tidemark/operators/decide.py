@@ -150,16 +150,13 @@ def group_decisions(history: DataFrame) -> DataFrame:
     return history.where(F.col("decision").isNotNull())
 
 
-def decide_events(events: DataFrame, history: DataFrame, hot: DataFrame | None = None) -> DataFrame:
+def decide_events(events: DataFrame, history: DataFrame) -> DataFrame:
     """Ledger rows: every event with its decision, winner and prior position.
 
     Joins events to their batch group on ``(feed, key, batch_ord)``; the
-    group side has one row per group. ``hot`` optionally names the groups
-    (``contract_id, product_id, batch_ord``) too large for one task: their
-    group rows are broadcast (the caller bounds their number) and their
-    events join map-side without being shuffled, while all other groups go
-    through the shuffle join. Without ``hot``, adaptive skew-join handling
-    splits an oversized partition at run time.
+    group side has one row per group. Give a stored history where a product may
+    be hot: both sides are then shuffled for this join, and adaptive execution
+    can split an oversized partition.
     """
     g = group_decisions(history).select(
         FEED,
@@ -175,15 +172,7 @@ def decide_events(events: DataFrame, history: DataFrame, hot: DataFrame | None =
         F.col("prior.name").alias("prior_name"),
         F.col("prior.price").alias("prior_price"),
     )
-    keys = [FEED, KEY, BATCH_ORD]
-    if hot is None:
-        j = events.join(g, keys, "inner")
-    else:
-        hot_keys = F.broadcast(hot.select(*keys))
-        hot_groups = F.broadcast(g.join(hot_keys, keys, "left_semi"))
-        j = events.join(hot_groups, keys, "inner").unionByName(
-            events.join(hot_keys, keys, "left_anti").join(g.join(hot_keys, keys, "left_anti"), keys, "inner")
-        )
+    j = events.join(g, [FEED, KEY, BATCH_ORD])
     decision = F.when(F.col(EVENT) == F.col("winner_event_id"), F.col("_group_decision")).otherwise(F.lit(SUPERSEDED))
     return j.select(
         FEED,
@@ -224,9 +213,3 @@ def rank_in_batch(events: DataFrame) -> DataFrame:
         "rn",
     )
     return ranked.select(FEED, EVENT, BATCH, KEY, F.col("rn").cast("int").alias("rn"))
-
-
-def batch_winner(events: DataFrame, groups: DataFrame) -> DataFrame:
-    """Every event with the id of its group's winning event."""
-    g = groups.select(FEED, KEY, BATCH_ORD, F.col("winner.pos.eid").alias("winner_event_id"))
-    return events.join(g, [FEED, KEY, BATCH_ORD]).select(FEED, EVENT, BATCH, KEY, "winner_event_id")

@@ -46,6 +46,13 @@ def first_arrivals(typed: DataFrame) -> DataFrame:
     return first.select(FEED, EVENT, *[F.col(f"_r.{c}").alias(c) for c in [ARRIVAL, *rest]])
 
 
+def last_arrivals(typed: DataFrame) -> DataFrame:
+    """Keep the greatest-``arrival_seq`` row of each ``(contract_id, event_id)``."""
+    rest = [c for c in EVENT_COLUMNS if c not in (FEED, EVENT, ARRIVAL)]
+    last = typed.groupBy(FEED, EVENT).agg(F.max(F.struct(ARRIVAL, *rest)).alias("_r"))
+    return last.select(FEED, EVENT, *[F.col(f"_r.{c}").alias(c) for c in [ARRIVAL, *rest]])
+
+
 def dedupe_events(typed: DataFrame, seen: DataFrame | None = None) -> DataFrame:
     """First arrivals of events not already in ``seen`` (an earlier raw log)."""
     first = first_arrivals(typed)

@@ -272,3 +272,33 @@ def load_receipt(deliveries: DataFrame) -> DataFrame:
         (F.col("source_rows") - F.col("inserted_unique_events")).cast("bigint").alias("duplicate_event_ids"),
         F.coalesce(F.col("duplicate_identity"), F.lit("")).alias("duplicate_identity"),
     )
+
+
+def feed_lag(deliveries: DataFrame, batch_index: DataFrame) -> DataFrame:
+    """Per label, how long after its first event the next label with events began.
+
+    Only first arrivals count. ``closable_at`` and ``lag_seconds`` are null when no
+    later label has events; the lag is negative when the next label began first.
+    """
+    first = deliveries.groupBy(FEED, EVENT).agg(F.min(F.struct(ARRIVAL, BATCH, "received_at")).alias("_r"))
+    per = first.groupBy(FEED, F.col(f"_r.{BATCH}").alias(BATCH)).agg(
+        F.count(F.lit(1)).alias("events"), F.min("_r.received_at").alias("first_received_at")
+    )
+    later = Window.partitionBy(FEED).orderBy(BATCH_ORD).rowsBetween(1, Window.unboundedFollowing)
+    closable = F.first("first_received_at", ignorenulls=True).over(later)
+    labels = batch_index.select(FEED, BATCH, BATCH_ORD).join(per, [FEED, BATCH], "left").withColumn("closable_at", F.when(F.col("events") > 0, closable))
+    lag = (F.unix_micros("closable_at") - F.unix_micros("first_received_at")) / F.lit(1e6)
+    return labels.select(
+        FEED, BATCH, F.coalesce("events", F.lit(0)).cast("bigint").alias("events"), "first_received_at", "closable_at", lag.alias("lag_seconds")
+    )
+
+
+def redelivery_impact(state: DataFrame, latest: DataFrame) -> DataFrame:
+    """Catalog rows whose content differs between two states, the second's columns named ``latest_*``."""
+    content = ["name", "price", "is_deleted"]
+    a = state.select(FEED, KEY, F.struct(*content).alias("a"))
+    b = latest.select(FEED, KEY, F.struct(*content).alias("b"))
+    differing = a.join(b, [FEED, KEY], "full").where(~F.col("a").eqNullSafe(F.col("b")))
+    return differing.select(
+        FEED, KEY, *[F.col(f"a.{c}").alias(c) for c in content], *[F.col(f"b.{c}").alias(f"latest_{c}") for c in content]
+    )

@@ -13,7 +13,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.functions.small import broadcast_bounded
 from tidemark.functions.text import is_empty, is_valid_int, is_valid_long, is_valid_price
 from tidemark.spec import ARRIVAL, BATCH, EVENT, FEED, KEY, OP, POSITION_ORDER, UPSERT_OPS, VALID_OPS
 
@@ -91,7 +90,7 @@ def validate_baseline(baseline: DataFrame) -> DataFrame:
 
 def _event_rule_checks(contracts: DataFrame, deliveries: DataFrame) -> tuple[DataFrame, list[tuple[str, Column]]]:
     """Deliveries joined to their contract's batch order, and each rule's condition."""
-    orders = broadcast_bounded(contracts.select(FEED, F.col("batch_order").alias("_order"), F.lit(True).alias("_known")))
+    orders = contracts.select(FEED, F.col("batch_order").alias("_order"), F.lit(True).alias("_known"))
     d = deliveries.join(orders, FEED, "left")
     op = F.col(OP)
     is_upsert = F.coalesce(op.isin(*UPSERT_OPS), F.lit(False))

@@ -22,14 +22,8 @@ from tidemark.operators.receipts import receipts_from_history
 from tidemark.operators.state import seed_state
 from tidemark.plans.feeds import Feeds
 from tidemark.spec import BATCH, BATCH_ORD, FEED, LEDGER_COLUMNS, RECEIPT_COLUMNS
-from tidemark.functions.small import within_bound
 from tidemark.storage import materialize
 
-# A batch group with this many events is joined map-side instead of shuffled.
-HOT_GROUP_ROWS = 1_000_000
-# At most this many hot groups are broadcast; beyond, adaptive skew handling splits them.
-MAX_HOT_GROUPS = 100_000
-
 
 @dataclass
 class CdcResult:
@@ -38,7 +32,6 @@ class CdcResult:
     feeds: Feeds
     upto: int | None = None
     stored: bool = False
-    hot_rows: int = HOT_GROUP_ROWS
     raw: DataFrame | None = None
 
     @cached_property
@@ -63,24 +56,10 @@ class CdcResult:
         h = state_history(state_versions(self.seed, F.lit(0)), self.groups)
         return materialize(h, "history") if self.stored else h
 
-    @cached_property
-    def hot_groups(self) -> DataFrame | None:
-        """Batch groups with at least ``hot_rows`` events, when their number is within the broadcast bound.
-
-        Only looked up on a stored history, where finding them is a scan of
-        one row per group rather than a second pass over the events.
-        """
-        if not self.stored:
-            return None
-        hot = self.history.where((F.col("n") >= self.hot_rows) & F.col("decision").isNotNull()).select(FEED, "product_id", BATCH_ORD)
-        if hot.isEmpty() or not within_bound(hot, MAX_HOT_GROUPS):
-            return None
-        return hot
-
     @cached_property
     def decisions(self) -> DataFrame:
         """Ledger rows with the event's op, position, payload and prior tombstone flag."""
-        return decide_events(self.events, self.history, self.hot_groups)
+        return decide_events(self.events, self.history)
 
     @cached_property
     def ledger(self) -> DataFrame:
@@ -111,18 +90,18 @@ def backfill(
     feeds: Feeds,
     upto: int | None = None,
     stored: bool = False,
-    hot_rows: int = HOT_GROUP_ROWS,
     raw: DataFrame | None = None,
 ) -> CdcResult:
     """Replay every valid feed (optionally only its first ``upto`` batches).
 
     With ``stored``, the raw event log and the version history are written
     to shared storage once and every output is derived from them, which
-    keeps the plans of jobs that need several outputs small. ``raw`` is an
+    keeps the plans of jobs that need several outputs small and lets adaptive
+    execution split the events of a hot product. ``raw`` is an
     already written raw event log (with ``batch_ord``) to read instead of
     deduplicating the deliveries again.
     """
-    return CdcResult(feeds, upto, stored, hot_rows, raw)
+    return CdcResult(feeds, upto, stored, raw)
 
 
 def last_labels(feeds: Feeds) -> DataFrame:

@@ -6,7 +6,7 @@ first, as its own job, and yields the accepted feed ids. That list is bounded
 by the contract table, so it becomes an ``IN`` filter that Spark pushes into
 the Parquet scans of the large tables (and that prunes partitions of a table
 partitioned by feed). Past :data:`MAX_IN_LIST` ids the filter becomes a
-broadcast semi-join instead.
+semi-join instead.
 """
 
 from __future__ import annotations
@@ -17,8 +17,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.functions.small import within_bound
-from tidemark.operators.ingest import dedupe_events, type_events, with_batch_ord
+from tidemark.operators.ingest import dedupe_events, last_arrivals, type_events, with_batch_ord
 from tidemark.operators.validate import contract_acceptance
 from tidemark.sources.tables import FeedTables
 from tidemark.spec import BATCH, BATCH_ORD, FEED
@@ -33,14 +32,6 @@ class Feeds:
 
     tables: FeedTables
 
-    @cached_property
-    def _contracts_bounded(self) -> bool:
-        return within_bound(self.tables.contracts)
-
-    def small(self, df: DataFrame) -> DataFrame:
-        """Broadcast a contract-derived table when the contract list is within bounds."""
-        return F.broadcast(df) if self._contracts_bounded else df
-
     @cached_property
     def acceptance(self) -> DataFrame:
         t = self.tables
@@ -56,7 +47,7 @@ class Feeds:
     def accepted(self) -> DataFrame:
         """``contract_id`` of every valid run, as a table."""
         spark = self.tables.contracts.sparkSession
-        return F.broadcast(spark.createDataFrame([(c,) for c in self.accepted_ids], f"{FEED} string"))
+        return spark.createDataFrame([(c,) for c in self.accepted_ids], f"{FEED} string")
 
     def valid(self, df: DataFrame) -> DataFrame:
         """Rows of ``df`` that belong to a valid run."""
@@ -66,14 +57,14 @@ class Feeds:
 
     @cached_property
     def contracts(self) -> DataFrame:
-        return self.small(self.valid(self.tables.contracts))
+        return self.valid(self.tables.contracts)
 
     @cached_property
     def batch_index(self) -> DataFrame:
         """``(contract_id, batch_id, batch_ord, n_batches)`` for every label of a valid run."""
         c = self.valid(self.tables.contracts)
         idx = c.select(FEED, F.size("batch_order").alias("n_batches"), F.posexplode("batch_order").alias("_pos", BATCH))
-        return self.small(idx.select(FEED, BATCH, (F.col("_pos") + 1).alias(BATCH_ORD), "n_batches"))
+        return idx.select(FEED, BATCH, (F.col("_pos") + 1).alias(BATCH_ORD), "n_batches")
 
     @cached_property
     def baseline(self) -> DataFrame:
@@ -97,3 +88,8 @@ class Feeds:
     def events(self) -> DataFrame:
         """First arrivals of valid runs with their ``batch_ord`` (the raw event log)."""
         return with_batch_ord(dedupe_events(self.typed), self.batch_index)
+
+    @cached_property
+    def last_deliveries(self) -> DataFrame:
+        """The raw event log as it would be if the last delivery of an event counted."""
+        return with_batch_ord(last_arrivals(self.typed), self.batch_index)

@@ -46,7 +46,7 @@ from tidemark.spec import (
     STATE_SCHEMA,
     SUPERSEDED,
 )
-from tidemark.storage import Files, clustered
+from tidemark.storage import Files, clustered, materialize
 
 
 @dataclass(frozen=True)
@@ -143,11 +143,13 @@ def apply_batch(result: Stored, raw: DataFrame, labels: DataFrame) -> tuple[Stor
 
     ``labels`` holds ``(contract_id, batch_id, batch_ord)``, at most one row
     per feed. Returns the new result and the ledger rows appended by this
-    step (empty when the batch was applied before).
+    step (empty when the batch was applied before), which are stored once for
+    the state, the ledger and the receipt to read.
     """
     events = batch_events(raw, labels)
     decisions = decide_batch(events, result.state)
     appended = decisions.select(*LEDGER_COLUMNS).join(result.ledger.select(FEED, EVENT), [FEED, EVENT], "left_anti")
+    appended = materialize(appended, "decided")
     ledger = result.ledger.unionByName(appended)
     state = merge_state(result.state, applied_events(raw, ledger, labels))
     receipts = upsert_receipt(result.receipts, batch_receipt(ledger, state, labels))
@@ -209,40 +211,27 @@ class ResultStore:
         )
 
 
-def label_filter(labels: list[tuple[str, str]]):
-    """A literal predicate on ``(contract_id, batch_id)``; on tables partitioned by both it prunes partitions."""
-    cond = F.lit(False)
-    for feed, batch in labels:
-        cond = cond | ((F.col(FEED) == F.lit(feed)) & (F.col(BATCH) == F.lit(batch)))
-    return cond
-
-
-def apply_and_commit(
-    store: ResultStore, step: str, prev: Stored, raw: DataFrame, labels: list[tuple[str, str, int]]
-) -> Stored:
+def apply_and_commit(store: ResultStore, step: str, prev: Stored, raw: DataFrame, labels: DataFrame) -> Stored:
     """:func:`apply_batch` with each table written before the next reads it.
 
-    ``labels`` is the (small, per-feed) list of ``(contract_id, batch_id,
-    batch_ord)`` to apply. ``raw`` and the stored ledger are partitioned by
-    feed and batch, so every read of this step touches only the partitions
-    of its own labels: an event id can only be in the ledger under the batch
+    ``labels`` holds ``(contract_id, batch_id, batch_ord)``, at most one row per
+    feed. ``raw`` and the stored ledger are partitioned by feed and batch, so
+    joining them to the labels reads only the partitions of this step: an
+    event id can only be in the ledger under the batch
     of its first arrival. The ledger rows are appended first, the merge reads
     the stored APPLY rows back, and the receipt counts the written state; the
     step marker is written last. A step already committed is not applied again.
     """
     if store.committed(step):
         return store.read(step)
-    spark = store.spark
-    pairs = [(f, b) for f, b, _ in labels]
-    label_df = spark.createDataFrame(labels, f"{FEED} string, {BATCH} string, {BATCH_ORD} int")
-    this_batch = label_filter(pairs)
-    events = raw.where(this_batch)
+    here = labels.select(FEED, BATCH)
+    events = raw.join(here, [FEED, BATCH], "left_semi")
     decisions = decide_batch(events, prev.state)
-    logged = prev.ledger.where(this_batch).select(FEED, EVENT)
+    logged = prev.ledger.join(here, [FEED, BATCH], "left_semi").select(FEED, EVENT)
     store.append_ledger(decisions.select(*LEDGER_COLUMNS).join(logged, [FEED, EVENT], "left_anti"))
-    ledger = store.ledger().where(this_batch)
+    ledger = store.ledger().join(here, [FEED, BATCH], "left_semi")
     applied = events.join(ledger.where(F.col("decision") == APPLY).select(FEED, EVENT), [FEED, EVENT], "left_semi")
     state = store.write_state(step, merge_state(prev.state, applied.select(*EVENT_COLUMNS)))
-    store.write_receipts(step, upsert_receipt(prev.receipts, batch_receipt(ledger, state, F.broadcast(label_df))))
+    store.write_receipts(step, upsert_receipt(prev.receipts, batch_receipt(ledger, state, labels)))
     store.mark(step)
     return store.read(step)
