@@ -67,15 +67,17 @@ def _line_rows(docs: DataFrame, least: int, copies: np.ndarray | None = None) ->
     return docs.mapInArrow(rows, "doc long, key long, mark long" + extra)
 
 
-def _build(shard: pd.DataFrame) -> pd.DataFrame:
-    """A shard's perfect hash and arrays, once for each of its copies."""
-    keys = shard["key"].to_numpy().view(np.uint64)
-    levels = perfect_hash.build(keys)
-    order = np.argsort(perfect_hash.lookup(levels, keys))
-    bits, sizes = perfect_hash.pack(levels)
-    arrays = [shard[c].to_numpy(np.int64)[order].tobytes() for c in ("mark", "holders", "first")]
-    copies = int(shard["copies"].iloc[0])
-    return pd.DataFrame([(shard["shard"].iloc[0], copy, bits, sizes, *arrays) for copy in range(copies)])
+def _build(copies: np.ndarray):
+    def build(shard: pd.DataFrame) -> pd.DataFrame:
+        """A shard's perfect hash and arrays, once for each of its copies."""
+        keys, number = shard["key"].to_numpy().view(np.uint64), shard["shard"].iloc[0]
+        levels = perfect_hash.build(keys)
+        order = np.argsort(perfect_hash.lookup(levels, keys))
+        bits, sizes = perfect_hash.pack(levels)
+        arrays = [shard[c].to_numpy(np.int64)[order].tobytes() for c in ("mark", "holders", "first")]
+        return pd.DataFrame([(number, copy, bits, sizes, *arrays) for copy in range(copies[number])])
+
+    return build
 
 
 _INDEX = "shard long, copy long, bits binary, sizes array<long>, mark binary, holders binary, first binary"
@@ -133,8 +135,7 @@ def drop_repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "te
     copies = np.full(shards, 1 + seen.get["lines"] // shards // VISITORS, np.int64)
     for shard, holders in index.groupBy("shard").agg(F.sum("holders")).collect():
         copies[shard] += holders // VISITORS
-    counts = F.array(*[F.lit(int(c)) for c in copies])
-    index = index.withColumn("copies", F.get(counts, F.col("shard").cast("int"))).groupBy("shard").applyInPandas(_build, _INDEX)
+    index = index.groupBy("shard").applyInPandas(_build(copies), _INDEX)
     found = _line_rows(source, least, copies).groupBy("shard", "copy").cogroup(index.groupBy("shard", "copy")).applyInPandas(_probe, "doc long, mark long")
     drops = found.groupBy("doc").agg(F.collect_set("mark").alias("drops"))
     added = ("n_lines", "n_dropped")
