@@ -42,6 +42,10 @@ class Files:
     def exists(self, path: str) -> bool:
         return bool(self._fs.exists(self._p(path)))
 
+    def depth(self, path: str) -> int:
+        """The number of folders from the file system's root down to ``path``."""
+        return self._fs.makeQualified(self._p(path)).depth()
+
     def mkdirs(self, path: str) -> None:
         self._fs.mkdirs(self._p(path))
 
