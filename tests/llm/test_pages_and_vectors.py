@@ -53,6 +53,16 @@ def test_page_parts_that_are_not_the_article():
     assert main_text("<" * 5000)[0] == "<" * 5000
 
 
+@pytest.mark.parametrize("tag", ["<svg class='i' />", "<svg>", "<select><option>", "<object>", "<noscript>", "<iframe>", "<template>"])
+def test_elements_without_a_closing_tag_do_not_cut_the_page(tag):
+    assert main_text(f"<article><p>one {tag}</p><p>two</p><select>no</select><p>three</p></article>")[0] == "one\ntwo\nthree"
+
+
+def test_formulas_stay_and_unshown_parts_leave_their_paragraph_whole():
+    page = "<p>so <math><mi>x</mi><mo>=</mo><mn>2</mn></math> <svg><text>no</text></svg>holds<noscript><p>no</p></noscript> <span class=ad>no</span>here</p>"
+    assert main_text(page)[0].replace("\n", " ") == "so x=2 holds here"
+
+
 def test_components_of_a_long_path(spark):
     edges = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(100, 101), (101, 100)], "a long, b long")
     found = {r.node: r.component for r in components(edges).collect()}

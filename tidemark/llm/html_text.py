@@ -11,6 +11,8 @@ from __future__ import annotations
 import html
 import re
 from collections.abc import Iterator
+from dataclasses import dataclass
+from itertools import groupby
 
 import pyarrow as pa
 import xxhash
@@ -22,8 +24,10 @@ from tidemark.llm.url_rules import host_of
 #: Pages of a host from which a subtree counts as template.
 RECURRING = 5
 _TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<([/!?]?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>", re.S)
-#: Elements whose content is text of no kind.
-RAW = {"script", "style", "template", "noscript", "iframe", "textarea", "title", "svg", "math", "object", "select", "xmp"}
+#: Elements that hold no markup: all up to their closing tag, or else to the page's end, is skipped.
+RAW = {"script", "style", "textarea", "title"}
+#: Elements that are deleted if their own closing tag ends them; an unclosed one deletes nothing.
+UNSHOWN = {"template", "noscript", "iframe", "svg", "object", "select", "xmp"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
 BLOCKS = {
     *("address", "article", "aside", "blockquote", "body", "caption", "center", "dd", "details", "dialog", "dir", "div", "dl", "dt"),
@@ -54,66 +58,92 @@ def _is_other(tag: str, attributes: str, in_article: bool) -> bool:
     return "hidden" in values or values.get("role") in OTHER_ROLES or bool(words & OTHER_WORDS)
 
 
+@dataclass(slots=True)
+class _Piece:
+    """Text between two tags: the block it belongs to, its level, and whether it stays."""
+
+    block: int
+    level: int
+    text: str
+    words: str
+    kept: bool = True
+
+
+@dataclass(slots=True)
+class _Element:
+    """An open element and the number of pieces before it."""
+
+    tag: str
+    pieces: int
+    other: bool
+    level: int
+
+
 class _Page:
-    """One pass over a page: blocks of text, and the hash of each subtree outside the article."""
+    """One pass over a page: pieces of text, and the hash of each subtree outside the article."""
 
     def __init__(self, template: set[int]):
         self.template, self.hashes = template, set()
-        self.blocks: list[tuple[int, str]] = []
-        self.seen: list[str] = []
-        self.open: list[tuple[str, int, int, bool, int]] = []
-        self.parts: list[str] = []
+        self.pieces: list[_Piece] = []
+        self.open: list[_Element] = []
+        self.block = 0
 
     def level(self) -> int:
         """2 inside an article, 1 inside the main element, else 0."""
-        return self.open[-1][4] if self.open else 0
+        return self.open[-1].level if self.open else 0
 
-    def flush(self) -> None:
-        block = " ".join(html.unescape("".join(self.parts)).split())
-        self.parts = []
-        if block:
-            self.blocks.append((self.level(), block))
-            self.seen.append(block)
+    def add(self, text: str) -> None:
+        if text:
+            text = html.unescape(text)
+            self.pieces.append(_Piece(self.block, self.level(), text, " ".join(text.split())))
 
     def start(self, tag: str, attributes: str) -> None:
         if tag in BLOCKS:
-            if any(x[0] == "p" for x in self.open[-8:]):
+            if next((x.tag for x in self.open[:-9:-1] if x.tag == "p" or x.tag in UNSHOWN), None) == "p":
                 self.end("p")
             for k in range(len(self.open) - 1, -1, -1):
-                if self.open[k][0] in CONTAINERS or tag not in ENDS:
+                if self.open[k].tag in CONTAINERS or tag not in ENDS:
                     break
-                if self.open[k][0] in ENDS[tag]:
-                    self.end(self.open[k][0])
-            self.flush()
+                if self.open[k].tag in ENDS[tag]:
+                    self.end(self.open[k].tag)
+            self.block += 1
         elif tag == "br":
-            self.parts.append(" ")
-        if tag not in VOID:
+            self.add(" ")
+        if tag not in VOID and not (tag in ("svg", "math") and attributes.endswith("/")):
             level = max(self.level(), 2 * (tag == "article"), int(tag == "main"))
-            other = _is_other(tag, attributes, self.level() == 2)
-            self.open.append((tag, len(self.blocks), len(self.seen), other, level))
+            self.open.append(_Element(tag, len(self.pieces), _is_other(tag, attributes, self.level() == 2), level))
 
     def end(self, tag: str) -> None:
-        if not any(x[0] == tag for x in self.open):
+        if not any(x.tag == tag for x in self.open):
             return
-        while self.open:
-            name, blocks, seen, other, level = self.open[-1]
-            if name in BLOCKS or other:
-                self.flush()
-            self.open.pop()
-            if other:
-                del self.blocks[blocks:]
-            if level == 0 and name in BLOCKS and name not in ("html", "body") and len(self.seen) > seen:
-                key = xxhash.xxh3_64_intdigest("\n".join([name, *self.seen[seen:]])) - (1 << 63)
-                self.hashes.add(key)
-                if key in self.template:
-                    del self.blocks[blocks:]
-            if name == tag:
-                break
+        while self.close(tag) != tag:
+            pass
+
+    def close(self, tag: str | None) -> str:
+        """End the innermost element, by the closing tag of that name if any, and return its own name."""
+        element = self.open.pop()
+        if element.tag in BLOCKS:
+            self.block += 1
+            self.hash(element)
+        if element.other or (element.tag in UNSHOWN and element.tag == tag):
+            del self.pieces[element.pieces :]
+        return element.tag
+
+    def hash(self, element: _Element) -> None:
+        """Note an ended subtree, and delete it if it belongs to the template."""
+        inside = self.pieces[element.pieces :]
+        words = [x.words for x in inside if x.words]
+        if element.level == 0 and element.tag not in ("html", "body") and words:
+            key = xxhash.xxh3_64_intdigest("\n".join([element.tag, *words])) - (1 << 63)
+            self.hashes.add(key)
+            if key in self.template:
+                for piece in inside:
+                    piece.kept = False
 
     def read(self, page: str) -> None:
         at = 0
         while token := _TOKEN.search(page, at):
-            self.parts.append(page[at : token.start()])
+            self.add(page[at : token.start()])
             at, (kind, tag) = token.end(), (token[1], (token[2] or "").lower())
             if kind == "/":
                 self.end(tag)
@@ -122,14 +152,15 @@ class _Page:
                 at = close.end() if close else len(page)
             elif tag and not kind:
                 self.start(tag, token[3])
-        self.parts.append(page[at:])
-        self.flush()
+        self.add(page[at:])
         while self.open:
-            self.end(self.open[-1][0])
+            self.close(None)
 
     def text(self) -> str:
-        best = max((level for level, _ in self.blocks), default=0)
-        return "\n".join(block for level, block in self.blocks if level == best)
+        kept = [x for x in self.pieces if x.kept]
+        best = max((x.level for x in kept if x.words), default=0)
+        blocks = (" ".join("".join(x.text for x in block).split()) for _, block in groupby((x for x in kept if x.level == best), lambda x: x.block))
+        return "\n".join(block for block in blocks if block)
 
 
 def main_text(page: str | None, template: set[int] = frozenset()) -> tuple[str, set[int]]:
