@@ -44,23 +44,34 @@ def test_template_subtrees_go_and_articles_stay(spark):
     assert (out[21].text, out[22].n_chars) == ("", 0)
 
 
+def test_copies_of_a_page_keep_their_text(spark):
+    wrapped = "<link href=/{0}><div><div><article><h1>Head</h1><p>Text</p></article></div></div>"
+    plain = "<link href=/{0}><div>Seen {0} times</div><div><p>A text that all copies share</p><p>and its end</p></div>"
+    rows = [(10 * k + i, f"http://{host}.org/{i}", page.format(i)) for k, (host, page) in enumerate([("a", wrapped), ("b", plain)]) for i in range(7)]
+    rows += [(100 + i, f"http://c.org/{i}", f"<div>{'Quoted' if i < 6 else i}</div><p>Page {i} of a large site</p>") for i in range(64)]
+    out = {r.page_id: r.text for r in extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert {out[i] for i in range(7)} == {"Head\nText"}
+    assert out[13] == "Seen 3 times\nA text that all copies share\nand its end"
+    assert out[103] == "Quoted\nPage 3 of a large site"
+
+
 def test_page_parts_that_are_not_the_article():
     page = (
         "<title>t</title><header>top</header><main><article><h1>Head</h1><p>a <b>b<br>c<p>d < e<ul><li>1<li>2</ul>"
         "<aside>no</aside><form>no</form><div class='ad-box'>no</div><section id=comments>no</section><script>'</p>'</script></article>x</main>"
     )
-    assert main_text(page)[0] == "Head\na b c\nd < e\n1\n2"
-    assert main_text("<" * 5000)[0] == "<" * 5000
+    assert main_text(page) == "Head\na b c\nd < e\n1\n2"
+    assert main_text("<" * 5000) == "<" * 5000
 
 
 @pytest.mark.parametrize("tag", ["<svg class='i' />", "<svg>", "<select><option>", "<object>", "<noscript>", "<iframe>", "<template>"])
 def test_elements_without_a_closing_tag_do_not_cut_the_page(tag):
-    assert main_text(f"<article><p>one {tag}</p><p>two</p><select>no</select><p>three</p></article>")[0] == "one\ntwo\nthree"
+    assert main_text(f"<article><p>one {tag}</p><p>two</p><select>no</select><p>three</p></article>") == "one\ntwo\nthree"
 
 
 def test_formulas_stay_and_unshown_parts_leave_their_paragraph_whole():
     page = "<p>so <math><mi>x</mi><mo>=</mo><mn>2</mn></math> <svg><text>no</text></svg>holds<noscript><p>no</p></noscript> <span class=ad>no</span>here</p>"
-    assert main_text(page)[0].replace("\n", " ") == "so x=2 holds here"
+    assert main_text(page).replace("\n", " ") == "so x=2 holds here"
 
 
 def test_components_of_a_long_path(spark):

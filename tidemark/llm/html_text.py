@@ -2,8 +2,9 @@
 
 Every element subtree outside the article gets a hash of its tag and text.
 Spark counts on how many pages of a host each one stands; subtrees that recur
-are the site's template and are deleted. Menus, footers, adverts and the like are
-also known by tag, role or class, since a page may show one that no other has.
+on pages with a text of their own are the site's template and are deleted. Copies
+of a page have none, so what they share stays. Menus, footers, adverts and the like
+are also known by tag, role or class, since a page may show one that no other has.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 
 from tidemark.llm.url_rules import host_of
 
-#: Pages of a host from which a subtree counts as template.
+#: Least number of a host's pages from which a subtree counts as template.
 RECURRING = 5
 _TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<([/!?]?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>", re.S)
 #: Elements that hold no markup: all up to their closing tag, or else to the page's end, is skipped.
@@ -71,19 +72,32 @@ class _Piece:
 
 @dataclass(slots=True)
 class _Element:
-    """An open element and the number of pieces before it."""
+    """An open element, the pieces and subtrees before it, and what is known of its content."""
 
     tag: str
     pieces: int
+    subtrees: int
     other: bool
     level: int
+    holds_article: bool = False
+    counted: int = 0
+
+
+@dataclass(slots=True)
+class _Subtree:
+    """An ended subtree: its hash, level, and characters that no subtree inside it has."""
+
+    key: int
+    level: int
+    chars: int
 
 
 class _Page:
     """One pass over a page: pieces of text, and the hash of each subtree outside the article."""
 
     def __init__(self, template: set[int]):
-        self.template, self.hashes = template, set()
+        self.template = template
+        self.subtrees: list[_Subtree] = []
         self.pieces: list[_Piece] = []
         self.open: list[_Element] = []
         self.block = 0
@@ -111,7 +125,7 @@ class _Page:
             self.add(" ")
         if tag not in VOID and not (tag in ("svg", "math") and attributes.endswith("/")):
             level = max(self.level(), 2 * (tag == "article"), int(tag == "main"))
-            self.open.append(_Element(tag, len(self.pieces), _is_other(tag, attributes, self.level() == 2), level))
+            self.open.append(_Element(tag, len(self.pieces), len(self.subtrees), _is_other(tag, attributes, self.level() == 2), level))
 
     def end(self, tag: str) -> None:
         if not any(x.tag == tag for x in self.open):
@@ -127,15 +141,24 @@ class _Page:
             self.hash(element)
         if element.other or (element.tag in UNSHOWN and element.tag == tag):
             del self.pieces[element.pieces :]
+            for subtree in self.subtrees[element.subtrees :]:
+                subtree.chars = 0
+        elif self.open:
+            self.open[-1].counted += element.counted
+            self.open[-1].holds_article |= element.holds_article or element.tag in ("article", "main")
         return element.tag
 
     def hash(self, element: _Element) -> None:
         """Note an ended subtree, and delete it if it belongs to the template."""
+        if element.level > 0 or element.holds_article or element.tag in ("html", "body", "article", "main"):
+            return
         inside = self.pieces[element.pieces :]
         words = [x.words for x in inside if x.words]
-        if element.level == 0 and element.tag not in ("html", "body") and words:
+        if words:
             key = xxhash.xxh3_64_intdigest("\n".join([element.tag, *words])) - (1 << 63)
-            self.hashes.add(key)
+            chars = sum(map(len, words))
+            self.subtrees.append(_Subtree(key, element.level, chars - element.counted))
+            element.counted = chars
             if key in self.template:
                 for piece in inside:
                     piece.kept = False
@@ -156,24 +179,48 @@ class _Page:
         while self.open:
             self.close(None)
 
+    def best(self) -> int:
+        """The level of the main text."""
+        return max((x.level for x in self.pieces if x.words), default=0)
+
     def text(self) -> str:
-        kept = [x for x in self.pieces if x.kept]
-        best = max((x.level for x in kept if x.words), default=0)
-        blocks = (" ".join("".join(x.text for x in block).split()) for _, block in groupby((x for x in kept if x.level == best), lambda x: x.block))
+        best = self.best()
+        kept = (x for x in self.pieces if x.kept and x.level == best)
+        blocks = (" ".join("".join(x.text for x in block).split()) for _, block in groupby(kept, lambda x: x.block))
         return "\n".join(block for block in blocks if block)
 
+    def shares(self) -> tuple[int, dict[int, int]]:
+        """Characters of the main text, and those that each subtree adds to the ones inside it."""
+        best, shares = self.best(), {}
+        for x in self.subtrees:
+            shares[x.key] = shares.get(x.key, 0) + x.chars * (x.level == best)
+        return sum(len(x.words) for x in self.pieces if x.level == best), shares
+
 
-def main_text(page: str | None, template: set[int] = frozenset()) -> tuple[str, set[int]]:
-    """A page's article and the hashes of its subtrees outside of it; ``template`` has hashes to delete."""
+def _read(page: str | None, template: set[int] = frozenset()) -> _Page:
     reader = _Page(template)
     reader.read(page or "")
-    return reader.text(), reader.hashes
+    return reader
+
+
+def main_text(page: str | None, template: set[int] = frozenset()) -> str:
+    """A page's main text without the subtrees whose hashes are in ``template``."""
+    return _read(page, template).text()
 
 
 def _subtrees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        found = [main_text(page.as_py())[1] for page in batch.column("html")]
-        yield pa.record_batch({"id": batch.column("id"), "host": batch.column("host"), "keys": pa.array([sorted(x) for x in found], pa.list_(pa.int64()))})
+        pages = [_read(page.as_py()) for page in batch.column("html")]
+        shares = [page.shares() for page in pages]
+        yield pa.record_batch(
+            {
+                "id": batch.column("id"),
+                "host": batch.column("host"),
+                "content": pa.array([xxhash.xxh3_64_intdigest(page.text()) - (1 << 63) for page in pages], pa.int64()),
+                "size": pa.array([size for size, _ in shares], pa.int64()),
+                "keys": pa.array([list(x.items()) for _, x in shares], pa.map_(pa.int64(), pa.int64())),
+            }
+        )
 
 
 def extract_text(pages: DataFrame, url: str = "url", markup: str = "html", recurring: int = RECURRING) -> DataFrame:
@@ -182,22 +229,31 @@ def extract_text(pages: DataFrame, url: str = "url", markup: str = "html", recur
     The text is that of the article (else of the main element, else of all that
     is left): character references decoded, white space inside a block turned
     into one blank, blocks joined by line ends. A subtree outside the article
-    that stands on at least ``recurring`` pages of a host is deleted, and so is
-    one whose tag, role or class names a menu, footer, advert or the like. Null
+    is deleted if it stands on enough pages of a host: ``recurring`` at least, and
+    the square root of the host's number of pages. Pages with the same main text
+    count once, and pages that have less than half of it for themselves not at all,
+    since those are copies. A subtree that holds an article or main element stays.
+    One whose tag, role or class names a menu, footer, advert or the like goes. Null
     and empty pages have an empty text; pages without a host share one. Columns
     named text and n_chars are replaced.
     """
     kept = [c for c in pages.columns if c not in (markup, "text", "n_chars")]
     row = F.struct(*(F.col(f"`{c}`") for c in kept)) if kept else F.struct(F.lit(0))
-    source = pages.select(row.alias("row"), host_of(F.col(url)).alias("host"), F.col(markup).alias("html"), F.xxhash64(url, markup).alias("id"))
-    subtrees = source.select("id", "host", "html").mapInArrow(_subtrees, "id long, host string, keys array<long>").distinct().checkpoint()
-    places = subtrees.select("id", "host", F.explode("keys").alias("key"))
-    counted = source.groupBy("id").agg(F.count("*").alias("pages"))
-    template = places.join(counted, "id").groupBy("host", "key").agg(F.sum("pages").alias("pages")).where(F.col("pages") >= recurring).select("host", "key")
-    drops = places.join(template, ["host", "key"]).groupBy("id").agg(F.collect_set("key").alias("drops"))
+    source = pages.select(row.alias("row"), host_of(F.col(url)).alias("host"), F.col(markup).alias("html"))
+    source = source.withColumn("id", F.xxhash64("host", "html"))
+    read_pages = source.select("id", "host", "html").mapInArrow(_subtrees, "id long, host string, content long, size long, keys map<long, long>")
+    read_pages = read_pages.dropDuplicates(["id"]).checkpoint()
+    hosts = read_pages.groupBy("host").agg(F.count_distinct("content").alias("pages"))
+    places = read_pages.select("id", "host", "content", "size", F.explode("keys").alias("key", "chars"))
+    frequent = places.groupBy("host", "key").count().where(F.col("count") >= recurring).select("host", "key")
+    shared = places.join(frequent, ["host", "key"]).checkpoint()
+    own = shared.groupBy("id").agg(F.sum("chars").alias("shared"), F.first("size").alias("size")).where("2 * shared <= size").select("id")
+    counted = shared.join(own, "id").groupBy("host", "key").agg(F.count_distinct("content").alias("count"))
+    template = counted.join(hosts, "host").where((F.col("count") >= recurring) & (F.col("count") >= F.sqrt("pages"))).select("host", "key")
+    drops = shared.join(template, ["host", "key"]).groupBy("id").agg(F.collect_set("key").alias("drops"))
 
     def texts(markups: pa.Array, drops: pa.Array) -> pa.Array:
-        return pa.array([main_text(m.as_py(), set(d.as_py() or ()))[0] for m, d in zip(markups, drops, strict=True)], pa.string())
+        return pa.array([main_text(m.as_py(), set(d.as_py() or ())) for m, d in zip(markups, drops, strict=True)], pa.string())
 
     read = F.arrow_udf(texts, "string").asNondeterministic()
     done = source.join(drops, "id", "left").select("row", read("html", "drops").alias("text"))
