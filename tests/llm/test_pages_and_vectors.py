@@ -44,12 +44,15 @@ def test_template_subtrees_go_and_articles_stay(spark):
     assert (out[21].text, out[22].n_chars) == ("", 0)
 
 
-def test_copies_of_a_page_keep_their_text(spark):
+def test_notices_in_articles_go_and_copies_of_a_page_keep_their_text(spark):
     wrapped = "<link href=/{0}><div><div><article><h1>Head</h1><p>Text</p></article></div></div>"
     plain = "<link href=/{0}><div>Seen {0} times</div><div><p>A text that all copies share</p><p>and its end</p></div>"
     rows = [(10 * k + i, f"http://{host}.org/{i}", page.format(i)) for k, (host, page) in enumerate([("a", wrapped), ("b", plain)]) for i in range(7)]
     rows += [(100 + i, f"http://c.org/{i}", f"<div>{'Quoted' if i < 6 else i}</div><p>Page {i} of a large site</p>") for i in range(64)]
+    notice = "<article><div>Read this notice</div><p>The text of page {0} alone</p><table><tr><td>0<td>{0}</table></article>"
+    rows += [(200 + i, f"http://d.org/{i}", notice.format(i)) for i in range(7)]
     out = {r.page_id: r.text for r in extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert out[203] == "The text of page 3 alone\n0\n3"
     assert {out[i] for i in range(7)} == {"Head\nText"}
     assert out[13] == "Seen 3 times\nA text that all copies share\nand its end"
     assert out[103] == "Quoted\nPage 3 of a large site"

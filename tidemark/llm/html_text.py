@@ -1,6 +1,6 @@
 """Main text of web pages by removal of site templates.
 
-Every element subtree outside the article gets a hash of its tag and text.
+Every element subtree, inside the article too, gets a hash of its tag and text.
 Spark counts on how many pages of a host each one stands; subtrees that recur
 on pages with a text of their own are the site's template and are deleted. Copies
 of a page have none, so what they share stays. Menus, footers, adverts and the like
@@ -38,6 +38,8 @@ BLOCKS = {
 #: An element of the first kind ends an open one of the second, up to a container.
 ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
 CONTAINERS = {"table", "ul", "ol", "dl", "menu"}
+#: Parts of lists and tables; in an article they recur by chance and go only with the whole list or table.
+PARTS = {"li", "dt", "dd", "caption", "thead", "tbody", "tfoot", "tr", "td", "th"}
 #: Elements, roles and class or id words that mark what is not the article.
 OTHER_TAGS = {"nav", "footer", "aside", "form", "dialog", "menu", "button", "head", "search"}
 OTHER_ROLES = {"navigation", "banner", "complementary", "contentinfo", "search", "alert", "dialog", "alertdialog", "form", "menu", "menubar"}
@@ -93,7 +95,7 @@ class _Subtree:
 
 
 class _Page:
-    """One pass over a page: pieces of text, and the hash of each subtree outside the article."""
+    """One pass over a page: pieces of text, and the hash of each subtree."""
 
     def __init__(self, template: set[int]):
         self.template = template
@@ -150,7 +152,7 @@ class _Page:
 
     def hash(self, element: _Element) -> None:
         """Note an ended subtree, and delete it if it belongs to the template."""
-        if element.level > 0 or element.holds_article or element.tag in ("html", "body", "article", "main"):
+        if element.holds_article or element.tag in ("html", "body", "article", "main") or (element.level and element.tag in PARTS):
             return
         inside = self.pieces[element.pieces :]
         words = [x.words for x in inside if x.words]
@@ -180,7 +182,7 @@ class _Page:
             self.close(None)
 
     def best(self) -> int:
-        """The level of the main text."""
+        """The level of the main text, whether or not the template has all of it."""
         return max((x.level for x in self.pieces if x.words), default=0)
 
     def text(self) -> str:
@@ -228,14 +230,14 @@ def extract_text(pages: DataFrame, url: str = "url", markup: str = "html", recur
 
     The text is that of the article (else of the main element, else of all that
     is left): character references decoded, white space inside a block turned
-    into one blank, blocks joined by line ends. A subtree outside the article
+    into one blank, blocks joined by line ends. A subtree, inside the article too,
     is deleted if it stands on enough pages of a host: ``recurring`` at least, and
     the square root of the host's number of pages. Pages with the same main text
     count once, and pages that have less than half of it for themselves not at all,
     since those are copies. A subtree that holds an article or main element stays.
-    One whose tag, role or class names a menu, footer, advert or the like goes. Null
-    and empty pages have an empty text; pages without a host share one. Columns
-    named text and n_chars are replaced.
+    One whose tag, role or class names a menu, footer, advert or the like goes.
+    Null and empty pages have an empty text; pages without a host share one.
+    Columns named text and n_chars are replaced.
     """
     kept = [c for c in pages.columns if c not in (markup, "text", "n_chars")]
     row = F.struct(*(F.col(f"`{c}`") for c in kept)) if kept else F.struct(F.lit(0))
