@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tidemark.llm import packing, perfect_hash
-from tidemark.llm.decontamination import contaminated, remove_contaminated
+from tidemark.llm.decontamination import SeedIndex, contaminated, remove_contaminated
 from tidemark.llm.language_model import score_texts
 from tidemark.llm.line_dedup import drop_repeated_lines
 from tidemark.llm.near_duplicates import near_duplicates, prefix_length
@@ -108,6 +108,18 @@ def test_benchmark_passages_are_found_despite_substitutions(spark):
     assert remove_contaminated(docs, benchmark.where("false")).count() == docs.count()
 
 
+def test_overlap_has_the_most_agreeing_words_of_all_stretches():
+    rng = random.Random(12)
+    for n, changed in [(59, range(4, 59, 5)), (16, [3]), (16, [11]), (16, [12]), *((40, rng.sample(range(40), k)) for k in range(0, 40, 2))]:
+        index = SeedIndex([(1, " ".join(f"w{k}" for k in range(n)))])
+        text = index.words.copy()
+        text[list(changed)] = 0
+        same = text == index.words
+        most = max(int(same[a:b].sum()) for a in range(n) for b in range(a + 1, n + 1) if 5 * same[a:b].sum() >= 4 * (b - a))
+        first, length, matched = index.overlap(text, 0, 0)
+        assert matched == most == same[first : first + length].sum() and 5 * matched >= 4 * length
+
+
 def test_packing_round_trip_and_capacities(spark, odd_docs):
     folder = os.environ["TOKENIZER_DIR"]
     docs = odd_docs.where("doc_id is not null").dropDuplicates(["doc_id"])

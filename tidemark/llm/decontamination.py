@@ -4,7 +4,8 @@ A spaced seed hashes only some word positions of a window, so a hit survives
 substitutions at the others. The seeds of all benchmark items form a small
 index; every window of every document looks itself up there. Around each hit
 the document and the item are compared word by word along their common
-alignment, and the best stretch that still agrees in four of five words counts.
+alignment, and of the stretches that agree in four of five words the one with most
+agreeing words counts.
 """
 
 from __future__ import annotations
@@ -57,15 +58,19 @@ class SeedIndex:
         return found
 
     def overlap(self, text: np.ndarray, item: int, begin: int) -> tuple[int, int, int]:
-        """First word, length and matches of the longest stretch where four of five words agree."""
+        """First word, length and matches of the stretch with most agreeing words among those where four of five agree."""
         passage = self.words[self.offsets[item] : self.offsets[item + 1]]
         low, high = max(0, begin), min(len(text), begin + len(passage))
         same = text[low:high] == passage[low - begin : high - begin]
         score = np.concatenate([[0], np.cumsum(np.where(same, 1, -4))])
-        gain = score - np.minimum.accumulate(score)
-        end = int(np.argmax(gain))
-        start = int(np.flatnonzero(score[: end + 1] == score[: end + 1].min())[0])
-        return low + start, end - start, int(same[start:end].sum())
+        matches = np.concatenate([[0], np.cumsum(same)])
+        # The first start from which the score has not fallen gives each end its most matches.
+        starts = np.searchsorted(-np.minimum.accumulate(score), -score, "left")
+        end = int(np.argmax(matches - matches[starts]))
+        agreeing = starts[end] + np.flatnonzero(same[starts[end] : end])
+        if not len(agreeing):
+            return low, 0, 0
+        return low + int(agreeing[0]), int(agreeing[-1] - agreeing[0]) + 1, len(agreeing)
 
 
 def _finder(index: SeedIndex, least: int):
