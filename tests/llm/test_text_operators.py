@@ -10,7 +10,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from tidemark.llm import packing, perfect_hash
+from tidemark.llm import language_model, packing, perfect_hash
 from tidemark.llm.decontamination import SeedIndex, contaminated, remove_contaminated
 from tidemark.llm.language_model import score_texts
 from tidemark.llm.line_dedup import drop_repeated_lines
@@ -217,6 +217,12 @@ def test_language_model_beats_word_counts_on_unseen_texts(spark):
     assert out[0].train_tokens == 500 * 61
 
 
+def test_copies_of_a_training_text_are_drawn_and_dealt_in_proportion(spark):
+    drawn = language_model._draw(spark.range(4000).select(F.lit("the same text").alias("body")), 0.5)
+    shards = [r["count"] for r in language_model._deal(drawn, 3 * language_model.SHARD_WORDS).groupBy("shard").count().collect()]
+    assert 1800 < sum(shards) < 2200 and len(shards) == 4 and max(shards) < 650
+
+
 @pytest.mark.parametrize("operator", [drop_repeated_lines, near_duplicates, find_personal_data, lambda d: score_texts(d, d), lambda d: packing.pack(d, os.environ["TOKENIZER_DIR"])])
 def test_empty_tables(spark, operator):
     assert operator(spark.createDataFrame([], "doc_id long, text string")).count() == 0
