@@ -10,6 +10,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from corpus_pipeline import one_of_each_class
 from tidemark.llm import language_model, packing, perfect_hash
 from tidemark.llm.decontamination import SeedIndex, contaminated, remove_contaminated
 from tidemark.llm.language_model import score_texts
@@ -91,6 +92,12 @@ def test_near_duplicates_of_odd_rows(odd_docs):
     assert [(r.class_id, r.n_links) for r in found if r.doc_id is None] == [(None, 0)]
 
 
+def test_one_text_without_words_stays(spark):
+    texts = ["a b c", "", None, " \n", "a b c", "d"]
+    docs = spark.createDataFrame([*enumerate(texts), (None, "")], "doc_id long, text string")
+    assert {r.doc_id for r in one_of_each_class(spark, docs, "").collect()} == {0, 1, 5, None}
+
+
 def test_benchmark_passages_are_found_despite_substitutions(spark):
     rng = random.Random(4)
     items = [_prose(40, rng) for _ in range(5)] + [None, "", "a b"]
