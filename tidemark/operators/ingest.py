@@ -18,11 +18,12 @@ from tidemark.functions.text import digits_to_int, digits_to_long, empty_to_null
 from tidemark.spec import ARRIVAL, BATCH, BATCH_ORD, EVENT, EVENT_COLUMNS, FEED, KEY, LSN, OP, OP_DELETE, SEQ
 
 
-def type_events(deliveries: DataFrame) -> DataFrame:
+def type_events(deliveries: DataFrame, *keep: str) -> DataFrame:
     """Cast raw delivery text to typed change events, one row per delivery row.
 
     Empty text becomes null, positions become BIGINT/INT, prices
     DECIMAL(10,2) rounded half away from zero; deletes carry no payload.
+    Columns named in ``keep`` stay as they are.
     """
     is_delete = F.coalesce(F.col(OP) == F.lit(OP_DELETE), F.lit(False))
     return deliveries.select(
@@ -36,12 +37,13 @@ def type_events(deliveries: DataFrame) -> DataFrame:
         digits_to_int(SEQ).alias(SEQ),
         F.when(~is_delete, empty_to_null("name")).alias("name"),
         F.when(~is_delete, parse_price("price")).alias("price"),
+        *keep,
     )
 
 
-def first_arrivals(typed: DataFrame) -> DataFrame:
-    """Keep the least-``arrival_seq`` row of each ``(contract_id, event_id)``."""
-    rest = [c for c in EVENT_COLUMNS if c not in (FEED, EVENT, ARRIVAL)]
+def first_arrivals(typed: DataFrame, *keep: str) -> DataFrame:
+    """Keep the least-``arrival_seq`` row of each ``(contract_id, event_id)``, with the further columns ``keep``."""
+    rest = [c for c in [*EVENT_COLUMNS, *keep] if c not in (FEED, EVENT, ARRIVAL)]
     first = typed.groupBy(FEED, EVENT).agg(F.min(F.struct(ARRIVAL, *rest)).alias("_r"))
     return first.select(FEED, EVENT, *[F.col(f"_r.{c}").alias(c) for c in [ARRIVAL, *rest]])
 

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -30,3 +31,9 @@ def read_feed_tables(spark: SparkSession, folder: str) -> FeedTables:
         baseline=spark.read.parquet(f"{folder}/catalog_baseline.parquet"),
         deliveries=spark.read.parquet(f"{folder}/change_deliveries.parquet"),
     )
+
+
+def local_table(spark: SparkSession, **columns: list) -> DataFrame:
+    """A small table of texts or whole numbers (INT) whose size Spark knows, so that joins with it need no shuffle."""
+    arrays = [pa.array(v, pa.int32() if v and isinstance(v[0], int) else pa.string()) for v in columns.values()]
+    return spark.createDataFrame(pa.table(arrays, names=list(columns)))
