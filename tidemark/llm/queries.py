@@ -7,8 +7,10 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.llm.collocations import collocations
 from tidemark.llm.decontamination import contaminated
 from tidemark.llm.html_text import extract_text
+from tidemark.llm.language_id import find_languages, train_centroids
 from tidemark.llm.language_model import score_texts
 from tidemark.llm.line_dedup import drop_repeated_lines
 from tidemark.llm.near_duplicates import near_duplicates
@@ -100,3 +102,17 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     held_out = F.coalesce(remainder(F.col("doc_id"), 10) == 0, F.lit(False))
     scored = score_texts(docs, docs.where(~held_out))
     return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The strongest phrases of two to five words in each language of the documents."""
+    return collocations(_read(spark, folder, "documents"))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Predict the language of every document; a third of the ids is held out of training."""
+    docs = _read(spark, folder, "documents")
+    held_out = F.coalesce(remainder(F.col("doc_id"), 3) == 1, F.lit(False))
+    model = train_centroids(docs.where(~held_out).select("text", "lang"))
+    found = find_languages(docs.select("doc_id", held_out.alias("held_out"), "text"), model, must_choose=True)
+    return found.select("doc_id", "held_out", F.col("language").alias("lang_pred"), F.col("similarity").alias("score"), "rejected")
