@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.llm.collocations import collocations
+from tidemark.llm.conversations import conversation_digests, find_repairs, repaired_turns
 from tidemark.llm.decontamination import contaminated
 from tidemark.llm.html_text import extract_text
 from tidemark.llm.language_id import find_languages, train_centroids
@@ -20,6 +21,7 @@ from tidemark.llm.quality import quality, train
 from tidemark.llm.tables import remainder
 from tidemark.llm.url_rules import judge_urls
 from tidemark.llm.vector_links import linked_vectors
+from tidemark.storage import materialize
 
 #: Host, path and verdict of the rules for page addresses.
 URL_RULES = (
@@ -116,3 +118,11 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     model = train_centroids(docs.where(~held_out).select("text", "lang"))
     found = find_languages(docs.select("doc_id", held_out.alias("held_out"), "text"), model, must_choose=True)
     return found.select("doc_id", "held_out", F.col("language").alias("lang_pred"), F.col("similarity").alias("score"), "rejected")
+
+
+def conversation_repairs(turns: DataFrame) -> DataFrame:
+    """The faults of every conversation, its cheapest repair and a digest of the repaired turns."""
+    repairs = materialize(find_repairs(turns), "repairs")
+    digests = conversation_digests(repaired_turns(turns, repairs)).withColumnRenamed("sha256", "repaired_sha256")
+    nothing = F.sha2(F.lit("").cast("binary"), 256)
+    return repairs.join(digests, "conv_id", "left").withColumn("repaired_sha256", F.coalesce("repaired_sha256", nothing))
