@@ -58,6 +58,37 @@ def test_notices_in_articles_go_and_copies_of_a_page_keep_their_text(spark):
     assert out[103] == "Quoted\nPage 3 of a large site"
 
 
+def test_sentences_that_other_hosts_have_too_stay_in_articles(spark):
+    page = "<body><article><p>Page {0} of {1}, which has much to say for itself</p><p>By the way.</p><div>Welcome to {1}!</div></article></body>"
+    rows = [(100 * k + i, f"http://{host}/{i}", page.format(i, host)) for k, host in enumerate(("a.org", "b.org")) for i in range(9)]
+    # on a large site a sentence of an author's recurs, but not on most pages
+    large = "<article><p>Story {0} of all the stories</p>{1}</article>"
+    rows += [(1000 + i, f"http://c.org/{i}", large.format(i, "<p>To be continued.</p>" * (i < 12))) for i in range(40)]
+    out = {r.page_id: r.text for r in extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert out[3] == "Page 3 of a.org, which has much to say for itself\nBy the way."
+    assert out[103] == out[3].replace("a.org", "b.org")
+    assert out[1003] == "Story 3 of all the stories\nTo be continued." and out[1030] == "Story 30 of all the stories"
+
+
+@pytest.mark.parametrize(
+    "before, after",
+    [
+        ('<div class="has-sidebar">', "</div>"),
+        ('<div id="page" class="no-sidebar">', "</div>"),
+        ("<form>", "</form>"),
+        ('<div class="widget"><div>', "</div></div>"),
+        ("<div>menu</div>", '<section class="comments"><article>A reader says no</article></section>'),
+    ],
+)
+def test_wrappers_do_not_delete_the_article(before, after):
+    article = '<article class="post related"><p>One <a class="share-link">two</a> three</p></article>'
+    assert main_text(f"<body>{before}{article}{after}</body>") == "One two three"
+
+
+def test_page_without_an_article_in_a_wrapper():
+    assert main_text('<div id="page" class="no-sidebar"><p>Text</p><div class="sidebar">no</div></div>') == "Text"
+
+
 def test_page_parts_that_are_not_the_article():
     page = (
         "<title>t</title><header>top</header><main><article><h1>Head</h1><p>a <b>b<br>c<p>d < e<ul><li>1<li>2</ul>"

@@ -3,8 +3,10 @@
 Every element subtree, inside the article too, gets a hash of its tag and text.
 Spark counts on how many pages of a host each one stands; subtrees that recur
 on pages with a text of their own are the site's template and are deleted. Copies
-of a page have none, so what they share stays. Menus, footers, adverts and the like
-are also known by tag, role or class, since a page may show one that no other has.
+of a page have none, so what they share stays. Inside an article only what stands
+on most pages of the site and on no other site is template: authors repeat sentences,
+too. Menus, footers, adverts and the like are also known by tag, role or class, since
+a page may show one that no other has.
 """
 
 from __future__ import annotations
@@ -15,15 +17,19 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import groupby
 
+import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.llm.url_rules import host_of
+from tidemark.storage import materialize
 
 #: Least number of a host's pages from which a subtree counts as template.
 RECURRING = 5
+#: Bits that mark the pages with something to delete, 16 MB for any number of pages.
+_SPOTS = 1 << 27
 _TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<([/!?]?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>", re.S)
 #: Elements that hold no markup: all up to their closing tag, or else to the page's end, is skipped.
 RAW = {"script", "style", "textarea", "title"}
@@ -48,6 +54,8 @@ OTHER_WORDS = {
     *("consent", "cookie", "cookies", "disqus", "footer", "gdpr", "menu", "modal", "nav", "navbar", "navigation", "newsletter", "notice"),
     *("popup", "promo", "related", "replies", "share", "sidebar", "social", "sponsor", "sponsored", "subscribe", "toolbar", "widget"),
 }
+#: A class like has-sidebar says what the page has, not what the element is.
+_SAYS_WHAT_ELSE = re.compile(r"(?:has|no|with|without|not|hide|show)[-_]")
 _ATTRIBUTE = re.compile(r"([^\s=\"'/]+)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+)))?")
 
 
@@ -57,19 +65,29 @@ def _is_other(tag: str, attributes: str, in_article: bool) -> bool:
     if "=" not in attributes and "hidden" not in attributes or tag in ("html", "body", "main"):
         return False
     values = {m[1].lower(): (m[2] or m[3] or m[4] or "").lower() for m in _ATTRIBUTE.finditer(attributes)}
-    words = set(re.split(r"[^a-z0-9]+", f"{values.get('class', '')} {values.get('id', '')}"))
-    return "hidden" in values or values.get("role") in OTHER_ROLES or bool(words & OTHER_WORDS)
+    if "hidden" in values or values.get("role") in OTHER_ROLES:
+        return True
+    names = [] if tag == "article" else f"{values.get('class', '')} {values.get('id', '')}".split()
+    if tag not in BLOCKS:
+        # Within a sentence only a whole name counts: a share-link can be one of its words.
+        return bool(OTHER_WORDS.intersection(names))
+    return any(OTHER_WORDS.intersection(re.split(r"[^a-z0-9]+", name)) for name in names if not _SAYS_WHAT_ELSE.match(name))
 
 
 @dataclass(slots=True)
 class _Piece:
-    """Text between two tags: the block it belongs to, its level, and whether it stays."""
+    """Text between two tags: the block it belongs to, its level, and whether it stays.
+
+    An article within a form or a list of comments is ``doubtful``: it counts only on
+    a page that has no other.
+    """
 
     block: int
     level: int
     text: str
     words: str
     kept: bool = True
+    doubtful: bool = False
 
 
 @dataclass(slots=True)
@@ -142,7 +160,12 @@ class _Page:
             self.block += 1
             self.hash(element)
         if element.other or (element.tag in UNSHOWN and element.tag == tag):
-            del self.pieces[element.pieces :]
+            inside = [x for x in self.pieces[element.pieces :] if x.level and element.other and not element.level]
+            self.pieces[element.pieces :] = inside
+            for piece in inside:
+                piece.doubtful = True
+            if inside and self.open:
+                self.open[-1].holds_article = True
             for subtree in self.subtrees[element.subtrees :]:
                 subtree.chars = 0
         elif self.open:
@@ -157,7 +180,8 @@ class _Page:
         inside = self.pieces[element.pieces :]
         words = [x.words for x in inside if x.words]
         if words:
-            key = xxhash.xxh3_64_intdigest("\n".join([element.tag, *words])) - (1 << 63)
+            # The last bit tells subtrees inside an article or main element.
+            key = (xxhash.xxh3_64_intdigest("\n".join([element.tag, *words])) - (1 << 63)) & -2 | (element.level > 0)
             chars = sum(map(len, words))
             self.subtrees.append(_Subtree(key, element.level, chars - element.counted))
             element.counted = chars
@@ -180,6 +204,8 @@ class _Page:
         self.add(page[at:])
         while self.open:
             self.close(None)
+        if any(x.level and x.words and not x.doubtful for x in self.pieces):
+            self.pieces = [x for x in self.pieces if not x.doubtful]
 
     def best(self) -> int:
         """The level of the main text, whether or not the template has all of it."""
@@ -232,7 +258,8 @@ def extract_text(pages: DataFrame, url: str = "url", markup: str = "html", recur
     is left): character references decoded, white space inside a block turned
     into one blank, blocks joined by line ends. A subtree, inside the article too,
     is deleted if it stands on enough pages of a host: ``recurring`` at least, and
-    the square root of the host's number of pages. Pages with the same main text
+    the square root of the host's number of pages; inside an article more than half
+    of them, and on no other host. Pages with the same main text
     count once, and pages that have less than half of it for themselves not at all,
     since those are copies. A subtree that holds an article or main element stays.
     One whose tag, role or class names a menu, footer, advert or the like goes.
@@ -251,12 +278,29 @@ def extract_text(pages: DataFrame, url: str = "url", markup: str = "html", recur
     shared = places.join(frequent, ["host", "key"]).checkpoint()
     own = shared.groupBy("id").agg(F.sum("chars").alias("shared"), F.first("size").alias("size")).where("2 * shared <= size").select("id")
     counted = shared.join(own, "id").groupBy("host", "key").agg(F.count_distinct("content").alias("count"))
-    template = counted.join(hosts, "host").where((F.col("count") >= recurring) & (F.col("count") >= F.sqrt("pages"))).select("host", "key")
-    drops = shared.join(template, ["host", "key"]).groupBy("id").agg(F.collect_set("key").alias("drops"))
+    inside = F.col("key").bitwiseAND(F.lit(1).cast("long")) == 1
+    spread = places.where(inside).groupBy("key").agg((F.min("host") < F.max("host")).alias("elsewhere")).where("elsewhere")
+    enough = (F.col("count") >= recurring) & F.when(inside, 2 * F.col("count") > F.col("pages")).otherwise(F.col("count") >= F.sqrt("pages"))
+    template = counted.join(hosts, "host").where(enough).join(spread, "key", "left_anti").select("host", "key")
+    drops = materialize(shared.join(template, ["host", "key"]).groupBy("id").agg(F.collect_set("key").alias("drops")), "page-drops")
+
+    # Few pages lose anything. Only they, and the few that share a bit with one, are sent to a join.
+    spot = F.pmod("id", F.lit(_SPOTS))
+    marked = drops.select((spot + 1).alias("spot")).groupBy(F.bitmap_bucket_number("spot").alias("part"))
+    marks = np.zeros(_SPOTS // 8, np.uint8)
+    for row in marked.agg(F.bitmap_construct_agg(F.bitmap_bit_position("spot")).alias("bits")).toLocalIterator():
+        marks[(row.part - 1) * len(row.bits) : row.part * len(row.bits)] = np.frombuffer(row.bits, np.uint8)
+    shared_marks = pages.sparkSession.sparkContext.broadcast(marks)
+
+    def is_marked(spots: pa.Array) -> pa.Array:
+        at = spots.to_numpy(zero_copy_only=False)
+        return pa.array((shared_marks.value[at >> 3] >> (at & 7) & 1).astype(bool))
 
     def texts(markups: pa.Array, drops: pa.Array) -> pa.Array:
         return pa.array([main_text(m.as_py(), set(d.as_py() or ())) for m, d in zip(markups, drops, strict=True)], pa.string())
 
     read = F.arrow_udf(texts, "string").asNondeterministic()
-    done = source.join(drops, "id", "left").select("row", read("html", "drops").alias("text"))
+    source = source.withColumn("marked", F.arrow_udf(is_marked, "boolean")(spot))
+    cut = source.where("marked").join(drops, "id", "left").select("row", read("html", "drops").alias("text"))
+    done = source.where("NOT marked").select("row", read("html", F.lit(None).cast("array<long>")).alias("text")).unionByName(cut)
     return done.select(*(F.col(f"row.`{c}`") for c in kept), "text", F.length("text").cast("long").alias("n_chars"))
