@@ -233,3 +233,12 @@ def test_copies_of_a_training_text_are_drawn_and_dealt_in_proportion(spark):
 @pytest.mark.parametrize("operator", [drop_repeated_lines, near_duplicates, find_personal_data, lambda d: score_texts(d, d), lambda d: packing.pack(d, os.environ["TOKENIZER_DIR"])])
 def test_empty_tables(spark, operator):
     assert operator(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+@pytest.mark.parametrize("text", ["a" + " " * 2_000_000 + "b", "\n" * 2_000_000], ids=["blanks", "line ends"])
+def test_tokens_of_very_long_white_space(text):
+    import tokenizers
+
+    folder = os.environ["TOKENIZER_DIR"]
+    other = tokenizers.Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
+    assert packing.token_ids(text, folder).tolist() == [*other.encode(text, add_special_tokens=False).ids, 0]

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
@@ -27,6 +28,8 @@ WEIGHTS = (1.0, 0.01, 0.01)
 END_OF_DOCUMENT = 0
 #: Split pattern and special token of the byte-level vocabulary.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: White space of this length makes the split pattern run out of stack.
+_LONG_BLANK = re.compile(r"\s{50000}")
 SPECIAL = {"<|endoftext|>": 50256}
 _PIECES = "doc long, piece int, start long, length long, ids_crc32 long"
 
@@ -41,9 +44,20 @@ def encoder(folder: str):
     return tiktoken.Encoding("byte_bpe_50k", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=SPECIAL)
 
 
+@lru_cache(maxsize=1)
+def patient_encoder(folder: str):
+    """A slower encoder of the same vocabulary, for texts that the other one's split pattern cannot take."""
+    import tokenizers
+
+    return tokenizers.Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
+
+
 def token_ids(text: str | None, folder: str) -> np.ndarray:
     """A text's token ids and the end-of-document id."""
-    text, encode = text or "", encoder(folder)
+    text = text or ""
+    if _LONG_BLANK.search(text):
+        return np.array([*patient_encoder(folder).encode(text, add_special_tokens=False).ids, END_OF_DOCUMENT], np.uint32)
+    encode = encoder(folder)
     special = any(token in text for token in SPECIAL)
     ids = encode.encode(text, allowed_special="all") if special else encode.encode_ordinary(text)
     return np.array([*ids, END_OF_DOCUMENT], np.uint32)
