@@ -218,10 +218,11 @@ class _Page:
         return "\n".join(block for block in blocks if block)
 
     def shares(self) -> tuple[int, dict[int, int]]:
-        """Characters of the main text, and those that each subtree adds to the ones inside it."""
+        """Characters of the main text, and those that each subtree adds to the ones inside it, if any."""
         best, shares = self.best(), {}
         for x in self.subtrees:
-            shares[x.key] = shares.get(x.key, 0) + x.chars * (x.level == best)
+            if x.chars and x.level == best:
+                shares[x.key] = shares.get(x.key, 0) + x.chars
         return sum(len(x.words) for x in self.pieces if x.level == best), shares
 
 
