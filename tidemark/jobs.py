@@ -20,6 +20,7 @@ from tidemark.operators.validate import validate_events as _validate_events
 from tidemark.plans import incremental
 from tidemark.plans.backfill import CdcResult, backfill, last_labels
 from tidemark.plans.feeds import Feeds
+from tidemark.plans.salvage import salvage
 from tidemark.plans.summary import replay_drift, summary_json
 from tidemark.plans.summary import run_summary as summarize
 from tidemark.sources.tables import read_feed_tables
@@ -149,6 +150,11 @@ def replay_batches(spark: SparkSession, folder: str) -> DataFrame:
     return store.save("all", incremental.Stored(r.state, r.ledger, r.receipts)).state
 
 
+def salvage_rejected_feeds(spark: SparkSession, folder: str) -> DataFrame:
+    """The catalog that the sound rows of rejected feeds give; invalid rows are stored with their rules."""
+    return salvage(read_feed_tables(spark, folder), fresh_dir(spark, "salvage")).state
+
+
 def batch_receipts(spark: SparkSession, folder: str) -> DataFrame:
     return run(spark, folder).receipts
 

@@ -62,6 +62,34 @@ def validate_contract(contracts: DataFrame, baseline: DataFrame, deliveries: Dat
     return unknown.unionByName(own).unionByName(no_base).unionByName(no_events).distinct()
 
 
+def _baseline_rules() -> Column:
+    """The rules that a baseline row breaks by itself."""
+    return _rules(
+        ("product_id_missing", is_empty(KEY)),
+        ("name_missing", is_empty("name")),
+        ("price_missing", is_empty("price")),
+        ("price_invalid", ~is_empty("price") & ~is_valid_price("price")),
+        ("base_lsn_invalid", ~is_valid_long("base_lsn")),
+    )
+
+
+def _repeated_products(baseline: DataFrame) -> DataFrame:
+    counted = baseline.where(~is_empty(KEY)).groupBy(FEED, KEY).agg(F.count(F.lit(1)).alias("n"))
+    return counted.where(F.col("n") > 1).select(FEED, KEY, F.lit("product_id_repeated").alias("rule"))
+
+
+def flag_baseline(baseline: DataFrame) -> DataFrame:
+    """The baseline with ``rules``: all rules that a row breaks, none for a sound one."""
+    flagged = baseline.join(_repeated_products(baseline), [FEED, KEY], "left")
+    return flagged.withColumn("rules", F.array_compact(F.array_append(_baseline_rules(), F.col("rule")))).drop("rule")
+
+
+def flag_events(contracts: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """The deliveries of known feeds with ``rules``: all rules that a row breaks, none for a sound one."""
+    d, checks = _event_rule_checks(contracts, deliveries)
+    return d.where("_known").withColumn("rules", _rules(*checks)).drop("_order", "_known")
+
+
 def validate_baseline(baseline: DataFrame) -> DataFrame:
     """Baseline rows breaking the catalog rules: ``(contract_id, product_id, rule)``.
 
@@ -70,22 +98,8 @@ def validate_baseline(baseline: DataFrame) -> DataFrame:
     whole in one task.
     """
     pid_empty = is_empty(KEY)
-    counted = baseline.where(~pid_empty).groupBy(FEED, KEY).agg(F.count(F.lit(1)).alias("n"))
-    repeated = counted.where(F.col("n") > 1).select(FEED, KEY, F.lit("product_id_repeated").alias("rule"))
-    row_rules = baseline.select(
-        FEED,
-        F.when(~pid_empty, F.col(KEY)).alias(KEY),
-        F.explode(
-            _rules(
-                ("product_id_missing", pid_empty),
-                ("name_missing", is_empty("name")),
-                ("price_missing", is_empty("price")),
-                ("price_invalid", ~is_empty("price") & ~is_valid_price("price")),
-                ("base_lsn_invalid", ~is_valid_long("base_lsn")),
-            )
-        ).alias("rule"),
-    )
-    return row_rules.unionByName(repeated).distinct()
+    row_rules = baseline.select(FEED, F.when(~pid_empty, F.col(KEY)).alias(KEY), F.explode(_baseline_rules()).alias("rule"))
+    return row_rules.unionByName(_repeated_products(baseline)).distinct()
 
 
 def _event_rule_checks(contracts: DataFrame, deliveries: DataFrame) -> tuple[DataFrame, list[tuple[str, Column]]]:
