@@ -1,9 +1,8 @@
-"""Near-duplicate texts by word shingles: a MinHash forest finds them, exact Jaccard similarity decides.
+"""Near-duplicate texts by word shingles: MinHash banding finds them, exact Jaccard similarity decides.
 
-Every text gets a signature of minimum hashes, cut into trees of a forest.
-Texts whose tree labels share a prefix are candidates; prefixes start at full
-length and are shortened until the chance to meet a pair at the threshold in
-some tree reaches the target recall. Each bucket links its members to the first and
+Every text gets a signature of minimum hashes, cut into bands. Texts that agree
+in a band are candidates; the bands are as long as the chance to meet a pair at
+the threshold in one of them allows for the target recall. Each bucket links its members to the first and
 last node only, so a bucket of any size gives a linear number of edges, and a
 bit sketch drops edges between texts far apart. The candidates' components are
 then compared exactly, pair by pair, in blocks of bounded size.
