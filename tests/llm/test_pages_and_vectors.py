@@ -6,7 +6,7 @@ import pytest
 from tidemark.llm.components import components
 from tidemark.llm.html_text import extract_text, main_text
 from tidemark.llm.url_rules import judge_urls
-from tidemark.llm.vector_links import linked_vectors
+from tidemark.llm.vector_links import Index, linked_vectors
 
 RULES = [("org", "/", "allow"), ("example.org", "/es/", "block"), ("a.example.org", "/es/x", "allow"), ("com", "/de/", "block"), (None, "/", "block")]
 URLS = {
@@ -115,7 +115,9 @@ def test_components_of_a_long_path(spark):
     assert components(edges.where("false")).count() == 0
 
 
-def test_vector_links_match_all_pairs(spark):
+@pytest.mark.parametrize("size, recall", [(1000, 0.99), (30, 1), (30, 0.99)])
+def test_vector_links_match_all_pairs(spark, monkeypatch, size, recall):
+    monkeypatch.setattr("tidemark.llm.vector_links.LIST", size)
     rng = np.random.default_rng(3)
     centres = rng.normal(size=(40, 16))
     x = np.concatenate([c + rng.normal(scale=0.12, size=(rng.integers(1, 30), 16)) for c in centres])
@@ -127,10 +129,32 @@ def test_vector_links_match_all_pairs(spark):
     for _ in range(len(x)):
         root = np.minimum(root, np.where(linked, root[None, :], len(x)).min(axis=1))
     odd = [None, [], [0.0] * 16, [float("nan")] * 16, [None] * 16, [1.0]]
-    rows = [(i, v.tolist()) for i, v in enumerate(x)] + [(1000 + i, v) for i, v in enumerate(odd)]
-    out = {r.vec_id: tuple(r[1:]) for r in linked_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()}
+    pair = [(2000, [3.0, 4.0]), (2001, [6.0, 8.0]), (2002, [4.0, -3.0])]
+    rows = [(i, v.tolist()) for i, v in enumerate(x)] + [(1000 + i, v) for i, v in enumerate(odd)] + pair
+    out = {r.vec_id: tuple(r[1:]) for r in linked_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), recall=recall).collect()}
+    if recall < 1 and size < len(x):
+        counts = np.array([out[i][0] for i in range(len(x))])
+        assert (counts <= linked.sum(axis=1)).all() and counts.sum() >= 0.98 * linked.sum()
+        return
     assert {i: out[i] for i in range(len(x))} == {i: (int(linked[i].sum()), int(root[i]), bool(root[i] == i)) for i in range(len(x))}
     assert all(out[1000 + i] == (0, 1000 + i, True) for i in range(len(odd)))
+    assert [out[i] for i, _ in pair] == [(1, 2000, True), (1, 2000, False), (0, 2002, True)]
+
+
+@pytest.mark.parametrize("coarse", [1024, 6])
+def test_visited_lists_hold_nearly_all_neighbours(coarse):
+    rng = np.random.default_rng(5)
+    x = rng.normal(size=(4000, 24))
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    near = x + rng.normal(scale=0.3 / 24**0.5, size=x.shape)
+    near /= np.linalg.norm(near, axis=1, keepdims=True)
+    near, x = near[(near * x).sum(axis=1) >= 0.95], x[(near * x).sum(axis=1) >= 0.95]
+    index = Index.fit(x, 30, coarse)
+    margin = index.margin(x, 0.95, 0.99)
+    one, other = (set(zip(*map(np.ndarray.tolist, index.visits(v, margin)), strict=True)) for v in (x, near))
+    own, its = index.homes(x), index.homes(near)
+    assert np.mean([(i, its[i]) in one or (i, own[i]) in other for i in range(len(x))]) >= 0.98
+    assert len(one) < 0.6 * len(x) * index.lists
 
 
 @pytest.mark.parametrize("rows", [[], [(1, [1.0, 2.0])]])
