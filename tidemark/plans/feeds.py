@@ -28,9 +28,14 @@ MAX_IN_LIST = 10_000
 
 @dataclass
 class Feeds:
-    """Lazily derived inputs of the valid runs of a load."""
+    """Lazily derived inputs of the valid runs of a load.
+
+    ``held_back`` leaves out that many of each feed's last batch labels: their
+    events are loaded and deduplicated but not applied.
+    """
 
     tables: FeedTables
+    held_back: int = 0
 
     @cached_property
     def acceptance(self) -> DataFrame:
@@ -63,6 +68,9 @@ class Feeds:
     def batch_index(self) -> DataFrame:
         """``(contract_id, batch_id, batch_ord, n_batches)`` for every label of a valid run."""
         c = self.valid(self.tables.contracts)
+        if self.held_back:
+            applied = F.greatest(F.size("batch_order") - self.held_back, F.lit(0))
+            c = c.withColumn("batch_order", F.slice("batch_order", F.lit(1), applied))
         idx = c.select(FEED, F.size("batch_order").alias("n_batches"), F.posexplode("batch_order").alias("_pos", BATCH))
         return idx.select(FEED, BATCH, (F.col("_pos") + 1).alias(BATCH_ORD), "n_batches")
 

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import uuid
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -33,6 +34,7 @@ class Files:
     def __init__(self, spark: SparkSession, path: str):
         jvm = spark.sparkContext._jvm
         self._jvm = jvm
+        self._gateway = spark.sparkContext._gateway
         self._conf = spark.sparkContext._jsc.hadoopConfiguration()
         self._fs = jvm.org.apache.hadoop.fs.Path(path).getFileSystem(self._conf)
 
@@ -69,6 +71,36 @@ class Files:
         finally:
             out.close()
 
+    def create_once(self, path: str, text: str) -> bool:
+        """Create a small file with all its text unless it exists; of several writers at once one succeeds.
+
+        Holds on HDFS (a rename that refuses an existing target) and on local and
+        mounted file systems (a hard link).
+        """
+        folder, _, name = path.rpartition("/")
+        draft = f"{folder}/.{name}-{uuid.uuid4().hex}"
+        self.write_text(draft, text)
+        try:
+            if self._fs.getScheme() == "file":
+                source, target = (self._jvm.java.io.File(self._p(p).toUri().getPath()).toPath() for p in (draft, path))
+                self._jvm.java.nio.file.Files.createLink(target, source)
+            else:
+                self._rename_new(draft, path)
+            return True
+        except Py4JJavaError as error:
+            if "FileAlreadyExistsException" in error.java_exception.getClass().getName():
+                return False
+            raise
+        finally:
+            self.delete_own(draft)
+
+    def _rename_new(self, src: str, dst: str) -> None:
+        """Rename a file; fails when ``dst`` exists."""
+        fs = self._jvm.org.apache.hadoop.fs
+        options = self._gateway.new_array(fs.Options.Rename, 1)
+        options[0] = fs.Options.Rename.NONE
+        fs.FileContext.getFileContext(self._fs.getUri(), self._conf).rename(self._p(src), self._p(dst), options)
+
     def read_text(self, path: str) -> str:
         stream = self._fs.open(self._p(path))
         try:
