@@ -225,9 +225,16 @@ def test_language_model_beats_word_counts_on_unseen_texts(spark):
 
 
 def test_copies_of_a_training_text_are_drawn_and_dealt_in_proportion(spark):
-    drawn = language_model._draw(spark.range(4000).select(F.lit("the same text").alias("body")), 0.5)
+    drawn = spark.range(4000).select("id", F.lit("the same text").alias("body"))
     shards = [r["count"] for r in language_model._deal(drawn, 3 * language_model.SHARD_WORDS).groupBy("shard").count().collect()]
-    assert 1800 < sum(shards) < 2200 and len(shards) == 4 and max(shards) < 650
+    assert sum(shards) == 4000 and len(shards) == 4 and max(shards) < 1300
+
+
+@pytest.mark.parametrize(("shards", "times"), [(1, 3), (7, 1)])
+def test_every_training_text_is_learned_from(spark, shards, times):
+    rounds = language_model._rounds(spark.range(4000), (shards - 1) * language_model.SHARD_WORDS)
+    read = [r.id for texts in rounds for r in texts.collect()]
+    assert sorted(read) == sorted([*range(4000)] * times)
 
 
 @pytest.mark.parametrize("operator", [drop_repeated_lines, near_duplicates, find_personal_data, lambda d: score_texts(d, d), lambda d: packing.pack(d, os.environ["TOKENIZER_DIR"])])
