@@ -224,6 +224,35 @@ def test_language_model_beats_word_counts_on_unseen_texts(spark):
     assert out[0].train_tokens == 500 * 61
 
 
+def test_network_gradients_match_differences():
+    rng = np.random.default_rng(1)
+    network, read = language_model.Network.start(), rng.integers(0, language_model.CLASSES, (4, 3))
+    read[0] = language_model.END
+
+    def loss():
+        return -sum(network.log10(line, np.array([0, len(line)]))[0] for line in read[1:].T) * np.log(10) / 3
+
+    grads, _ = network.train_window(read, np.zeros((language_model.HIDDEN, 3), np.float32))
+    for part, grad in zip(network.parts(), grads, strict=True):
+        at = np.unravel_index(np.argmax(abs(grad)), grad.shape)
+        part[at] += 0.01
+        more = loss()
+        part[at] -= 0.02
+        less = loss()
+        part[at] += 0.01
+        assert (more - less) / 0.02 == pytest.approx(grad[at], rel=0.02)
+
+
+def test_long_batches_are_scored_in_parts():
+    texts = pa.array([b"some " + b"x" * 1_000_000] * 9)
+    batch = pa.record_batch({"row": pa.array(range(9)), "body": texts})
+    words = np.array([hash_word(b"some")], np.uint64).view(np.int64)
+    vocabulary = language_model.Vocabulary.of(words, np.array([5]), 10, 2)
+    parts = list(language_model._score_rows(vocabulary, language_model.Network.start(), 1)([batch]))
+    assert len(parts) > 1 and [r for p in parts for r in p["row"].to_pylist()] == list(range(9))
+    assert len({s for p in parts for s in p["score"].to_pylist()}) == 1
+
+
 def test_copies_of_a_training_text_are_drawn_and_dealt_in_proportion(spark):
     drawn = spark.range(4000).select("id", F.lit("the same text").alias("body"))
     shards = [r["count"] for r in language_model._deal(drawn, 3 * language_model.SHARD_WORDS).groupBy("shard").count().collect()]
