@@ -84,6 +84,17 @@ def test_near_duplicates_match_all_pairs(spark):
     assert prefix_length(0.8, 0.999) < prefix_length(0.95, 0.999)
 
 
+def test_no_pair_at_the_threshold_is_missed_whatever_the_banding_finds(spark):
+    rng = random.Random(6)
+    # 80 shingles and the first 64 of them; every fifth pair ends in a line that all of these share.
+    line, rows = _prose(30, rng), []
+    for k in range(300):
+        words = _prose(84, rng).split() if k % 5 else f"{_prose(54, rng)} {line}".split()
+        rows += [(2 * k, " ".join(words)), (2 * k + 1, " ".join(words[16:]))]
+    found = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), recall=0.5).collect()
+    assert {r.doc_id: (r.class_id, r.n_links) for r in found} == {doc: (doc - doc % 2, 1) for doc, _ in rows}
+
+
 def test_near_duplicates_of_odd_rows(odd_docs):
     found = near_duplicates(odd_docs).collect()
     assert len(found) == odd_docs.count()
