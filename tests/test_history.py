@@ -5,11 +5,13 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from small_feed import tables
+from tidemark import jobs
 from tidemark.functions.ordinal import ordinal
 from tidemark.operators.decide import batch_groups, decide_events, decide_ledger, state_history, state_versions, stored_history
 from tidemark.plans.backfill import backfill
 from tidemark.plans.feeds import Feeds
 from tidemark.spec import LEDGER_COLUMNS
+from tidemark.storage import fresh_dir
 
 
 def _rows(df, columns):
@@ -41,3 +43,12 @@ def test_numbered_rows_are_not_shuffled_again(spark):
     assert {r.id: r.n for r in numbered.collect()} == want
     plan = numbered._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+def test_receipts_are_checked_on_stored_tables(spark):
+    folder, feed = fresh_dir(spark, "test-receipts"), tables(spark)
+    for name, table in (("load_contracts", feed.contracts), ("catalog_baseline", feed.baseline), ("change_deliveries", feed.deliveries)):
+        table.write.parquet(f"{folder}/{name}.parquet")
+    problems = jobs.check_receipts(spark, folder)
+    assert problems.count() == 0
+    assert "change_deliveries" not in problems._jdf.queryExecution().executedPlan().toString()
